@@ -41,8 +41,13 @@ FLIGHT_TYPE_MAP = {
     "FERRY": "FERRY",
 }
 
-# Unicode white space at either end of a value (tabs and no-break spaces too).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (tabs, line breaks, no-break and typographic spaces),
+# plus the four information separators that Python's str.strip also removes.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -60,7 +65,7 @@ def strip_unicode(c: Column | str) -> Column:
 
     ``trim`` only removes the ASCII space, so a tab-padded code would survive.
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def code_key(c: Column | str) -> Column:

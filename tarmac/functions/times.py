@@ -2,9 +2,9 @@
 
 Log times carry no zone, so everything stays ``TIMESTAMP_NTZ`` and no
 daylight-saving shift is ever applied. Parsing avoids the zone-aware
-``to_timestamp`` family: fields are cut out with a regular expression and
-assembled with ``try_make_timestamp_ntz``, which yields NULL for impossible
-dates instead of failing the job.
+``to_timestamp`` family: accepted forms are rewritten to ISO text with
+anchored regular expressions and cast with ``try_cast``, which yields NULL for
+impossible dates instead of failing the job.
 """
 
 from __future__ import annotations
@@ -14,66 +14,64 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import missing_to_null, strip_unicode
 
-_TIME = r"(?: +([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
+_TIME = r"(?: +([0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?))?"
 
-# Day, month, year with one separator used twice ('/', '-' or '.'), year of
-# two digits (20yy) or four, then an optional time.
-DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4}|[0-9]{2})" + _TIME + "$"
-# ISO year-month-day, then an optional time.
+# Day, month, year with one separator used twice ('/', '-' or '.') and a
+# four-digit year, then an optional H:mm or H:mm:ss time.
+DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})" + _TIME + "$"
+# The same with a two-digit year, meaning 20yy.
+DAY_FIRST_SHORT_YEAR = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{2})" + _TIME + "$"
+# ISO year-month-day, then the same optional time.
 YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def canonical_time_text(text: Column | str) -> Column:
+    """Rewrite an accepted form as ISO ``yyyy-M-d H:mm[:ss]`` text; others pass unchanged.
 
-
-def _int(part: Column, default: int | None = None) -> Column:
-    value = F.when(part != F.lit(""), part).try_cast("int")
-    return value if default is None else F.coalesce(value, F.lit(default))
+    Each pattern is anchored, so a rewrite either replaces the whole value or
+    nothing; an ISO result is left as it is by the ISO rewrite.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    t = F.regexp_replace(t, DAY_FIRST, "$4-$3-$1 $5")
+    t = F.regexp_replace(t, DAY_FIRST_SHORT_YEAR, "20$4-$3-$1 $5")
+    return F.regexp_replace(t, YEAR_FIRST, "$1-$2-$3 $4")
 
 
-def _assemble(year: Column, month: Column, day: Column,
-              hour: Column, minute: Column, second: Column) -> Column:
-    # make_timestamp_ntz rolls second 60 into the next minute; refuse it here.
-    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid_clock, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+def is_accepted_time_text(text: Column | str) -> Column:
+    """True when the text has one of the accepted date(-time) forms."""
+    t = F.col(text) if isinstance(text, str) else text
+    return t.rlike(DAY_FIRST) | t.rlike(DAY_FIRST_SHORT_YEAR) | t.rlike(YEAR_FIRST)
 
 
 def parse_timestamp(text: Column | str) -> Column:
-    """Parse day-first or ISO date text with an optional time; bad text gives NULL."""
+    """Parse day-first or ISO date text with an optional time; bad text gives NULL.
+
+    The accepted forms are rewritten to ISO text and cast with ``try_cast``
+    to ``TIMESTAMP_NTZ``, which checks the calendar and the clock (31 February,
+    hour 24 or second 60 give NULL) and applies no time zone.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    dmy_year = _int(_group(t, DAY_FIRST, 4))
-    dmy = _assemble(
-        F.when(F.length(_group(t, DAY_FIRST, 4)) == 2, dmy_year + 2000).otherwise(dmy_year),
-        _int(_group(t, DAY_FIRST, 3)),
-        _int(_group(t, DAY_FIRST, 1)),
-        _int(_group(t, DAY_FIRST, 5), 0),
-        _int(_group(t, DAY_FIRST, 6), 0),
-        _int(_group(t, DAY_FIRST, 7), 0),
-    )
-    ymd = _assemble(
-        _int(_group(t, YEAR_FIRST, 1)),
-        _int(_group(t, YEAR_FIRST, 2)),
-        _int(_group(t, YEAR_FIRST, 3)),
-        _int(_group(t, YEAR_FIRST, 4), 0),
-        _int(_group(t, YEAR_FIRST, 5), 0),
-        _int(_group(t, YEAR_FIRST, 6), 0),
-    )
-    return (F.when(t.rlike(DAY_FIRST), dmy)
-            .when(t.rlike(YEAR_FIRST), ymd)
-            .cast("timestamp_ntz"))
+    return F.when(is_accepted_time_text(t), canonical_time_text(t).try_cast("timestamp_ntz"))
+
+
+def scheduled_text(sched_date: Column | str, sched_time: Column | str) -> Column:
+    """Date, a space and time; NULL when either part is missing."""
+    return F.concat(missing_to_null(sched_date), F.lit(" "), missing_to_null(sched_time))
+
+
+def actual_text(atd: Column | str) -> Column:
+    """Actual-time text without surrounding white space; NULL when missing."""
+    return strip_unicode(missing_to_null(atd))
 
 
 def scheduled_time(sched_date: Column | str, sched_time: Column | str) -> Column:
     """Scheduled timestamp from separate date and time text; a missing part gives NULL."""
-    d = missing_to_null(sched_date)
-    t = missing_to_null(sched_time)
-    return parse_timestamp(F.concat(d, F.lit(" "), t))
+    return parse_timestamp(scheduled_text(sched_date, sched_time))
 
 
 def actual_time(atd: Column | str) -> Column:
     """Actual timestamp from text with surrounding white space removed."""
-    return parse_timestamp(strip_unicode(missing_to_null(atd)))
+    return parse_timestamp(actual_text(atd))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

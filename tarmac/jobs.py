@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.tariffs import load_schemes
-from tarmac.operators import aggregates, quality
+from tarmac.operators import aggregates, quality, risk
 from tarmac.operators.departures import billing_departures, departure_delays as _departure_delays
 from tarmac.operators.legs import (
     arrivals_with_departures as _arrivals_with_departures,
@@ -235,3 +235,157 @@ def monthly_billing_run_files(spark: SparkSession, data_dir: str, month: int = 2
     parsed = _normalize(spark.read.parquet(parsed_path), raw_carrier=True)
     return billing_run.monthly_billing_run(spark, parsed, out_root, month,
                                            contracts=contracts, schemes=schemes, codes=codes)
+
+
+# --------------------------------------------------------------------------- quality checks
+
+def unparsable_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unparsable_times(read_movement_log(spark, data_dir))
+
+
+def invalid_delay_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_delay_fields(movements(spark, data_dir))
+
+
+def direction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.direction_anomalies(read_movement_log(spark, data_dir))
+
+
+def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_log_rows(read_movement_log(spark, data_dir))
+
+
+def multi_leg_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.multi_leg_ids(movements(spark, data_dir))
+
+
+def late_received_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_received_rows(movements(spark, data_dir))
+
+
+def vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.vocabulary_audit(read_movement_log(spark, data_dir))
+
+
+def carrier_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    contracts = load_contracts(read_table(spark, data_dir, "carrier_rules"))
+    return quality.carrier_code_variants(read_movement_log(spark, data_dir), contracts)
+
+
+def orphan_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_legs(movements(spark, data_dir), "D")
+
+
+def orphan_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_legs(movements(spark, data_dir), "A")
+
+
+def carrier_switch_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.carrier_switch_turnarounds(turnaround_pairs(spark, data_dir))
+
+
+def cross_month_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cross_month_turnarounds(turnaround_pairs(spark, data_dir))
+
+
+def arrival_after_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.arrival_after_departure(turnaround_pairs(spark, data_dir))
+
+
+def delay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delay_reconciliation(departure_delays(spark, data_dir))
+
+
+def handling_code_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.handling_code_flags(movements(spark, data_dir), read_handling_codes(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- analytics
+
+def billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest departure per id with delay metrics (the billing departures)."""
+    return billing_departures(movements(spark, data_dir), read_handling_codes(spark, data_dir))
+
+
+def carrier_punctuality_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.carrier_punctuality_monthly(billing(spark, data_dir))
+
+
+def delay_minutes_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.delay_minutes_by_code(billing(spark, data_dir), read_handling_codes(spark, data_dir))
+
+
+def handling_minutes_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.handling_minutes_by_station(billing(spark, data_dir))
+
+
+def ground_time_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.ground_time_by_model(turnaround_pairs(spark, data_dir))
+
+
+def early_arrival_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.early_arrival_histogram(arrivals_with_departures(spark, data_dir))
+
+
+def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.hourly_delay_profile(billing(spark, data_dir))
+
+
+def stand_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.stand_delay_profile(billing(spark, data_dir))
+
+
+def route_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.route_delay_ranking(billing(spark, data_dir))
+
+
+def reconciliation_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.reconciliation_rate_by_carrier(billing(spark, data_dir))
+
+
+def top_delayed_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.top_delayed_turnarounds(turnaround_pairs(spark, data_dir),
+                                              read_handling_codes(spark, data_dir))
+
+
+def year_over_year_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.year_over_year_delay(billing(spark, data_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.approx_delay_quantiles(billing(spark, data_dir))
+
+
+def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.approx_distinct_aircraft(billing(spark, data_dir))
+
+
+def station_monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.station_monthly_overview(movements(spark, data_dir),
+                                               read_table(spark, data_dir, "stations"))
+
+
+def turn_rates_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, schemes, codes = rules(spark, data_dir)
+    return aggregates.turn_rates_all(turnaround_pairs(spark, data_dir), codes, schemes)
+
+
+def tiered_surcharge_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, schemes, codes = rules(spark, data_dir)
+    return aggregates.tiered_surcharge_all(departures_with_arrivals(spark, data_dir), codes, schemes)
+
+
+def daytime_surcharge_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, schemes, _ = rules(spark, data_dir)
+    return aggregates.daytime_surcharge_all(turnaround_pairs(spark, data_dir), schemes)
+
+
+def surcharge_totals_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per rate label of the Delta, Arkia and United reports for every month, in one job."""
+    contracts, schemes, codes = rules(spark, data_dir)
+    return aggregates.surcharge_totals_monthly(
+        movements(spark, data_dir, raw_carrier=True), contracts, schemes, codes)
+
+
+def late_departure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.late_departure_risk(billing(spark, data_dir))

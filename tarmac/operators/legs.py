@@ -27,14 +27,14 @@ from tarmac.functions.delays import early_minutes
 ORDER_KEYS = ("std", "flight_no", "received_at")
 
 
-def ranking_struct(columns: Sequence[str]) -> Column:
+def ranking_struct(columns: Sequence[str], order_keys: Sequence[str] = ORDER_KEYS) -> Column:
     """Struct that orders rows by the latest-leg rule and carries every column.
 
     Each column contributes ``(is_null, value)`` so that NULL compares as
     greater than any value; ordering keys come first, the remaining columns
     follow in their given order.
     """
-    keys = [c for c in ORDER_KEYS if c in columns]
+    keys = [c for c in order_keys if c in columns]
     ordered = keys + [c for c in columns if c not in keys]
     fields = []
     for c in ordered:
@@ -44,10 +44,11 @@ def ranking_struct(columns: Sequence[str]) -> Column:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str],
-                   columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys`` group, chosen by the latest-leg rule."""
+                   columns: Sequence[str] | None = None,
+                   order_keys: Sequence[str] = ORDER_KEYS) -> DataFrame:
+    """One row per ``keys`` group, chosen by the latest-leg rule (or ``order_keys``)."""
     columns = list(columns or df.columns)
-    best = df.groupBy(*keys).agg(F.max(ranking_struct(columns)).alias("_best"))
+    best = df.groupBy(*keys).agg(F.max(ranking_struct(columns, order_keys)).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
 
 

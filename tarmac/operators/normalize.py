@@ -13,7 +13,7 @@ from tarmac.functions.text import (
     normalize_flight_type,
     normalize_transport,
 )
-from tarmac.functions.times import actual_time, scheduled_time
+from tarmac.functions.times import actual_text, parse_timestamp, scheduled_text
 
 # Columns of a normalised movement, in order (the master table drops the last two).
 MOVEMENT_COLUMNS = (
@@ -31,18 +31,27 @@ _TEXT_AS_IS = (
 )
 
 
+def _with_times(df: DataFrame, keep: list) -> DataFrame:
+    """Parse times in their own projection, after the text is prepared once.
+
+    Keeping the steps apart stops the optimizer from copying the prepared
+    text (and the parsed times) into every expression that uses them.
+    """
+    prepared = df.select(*keep, scheduled_text("sched_date", "sched_time").alias("_std_text"),
+                         actual_text("atd").alias("_atd_text"))
+    return prepared.select(
+        *[F.col(n) for n in prepared.columns if not n.startswith("_")],
+        parse_timestamp("_std_text").alias("std"), parse_timestamp("_atd_text").alias("atd"))
+
+
 def parse_times(log: DataFrame) -> DataFrame:
     """Scheduled and actual times of every row as ``TIMESTAMP_NTZ`` (bad text is NULL).
 
     ``id`` and ``direction`` are copied unchanged.
     """
-    return log.select(
-        F.col("id"),
-        F.col("direction"),
-        scheduled_time("sched_date", "sched_time").alias("std"),
-        actual_time("atd").alias("atd"),
-        F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-    )
+    timed = _with_times(log, [F.col("id"), F.col("direction"),
+                              F.col("received_at").cast("timestamp_ntz").alias("received_at")])
+    return timed.select("id", "direction", "std", "atd", "received_at")
 
 
 def normalize_movements(log: DataFrame, raw_carrier: bool = False) -> DataFrame:
@@ -59,14 +68,11 @@ def normalize_movements(log: DataFrame, raw_carrier: bool = False) -> DataFrame:
     cols["direction"] = normalize_direction(missing_to_null("direction"))
     cols["transport"] = normalize_transport(missing_to_null("transport"))
     cols["flight_type"] = normalize_flight_type(missing_to_null("flight_type"))
-    std = scheduled_time("sched_date", "sched_time")
-    atd = actual_time("atd")
-    out = log.select(
-        *[c.alias(n) for n, c in cols.items()],
-        std.alias("std"), atd.alias("atd"),
-        *[F.col(c) for c in ("station", "received_at") if c in present],
-    ).withColumn("real_delay", real_delay("std", "atd"))
+    keep = [c.alias(n) for n, c in cols.items()]
+    if "station" in present:
+        keep.append(F.col("station"))
     if "received_at" in present:
-        out = out.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
-    order = [c for c in MOVEMENT_COLUMNS if c in out.columns]
-    return out.select(*order)
+        keep.append(F.col("received_at").cast("timestamp_ntz").alias("received_at"))
+    timed = _with_times(log, keep)
+    out = timed.withColumn("real_delay", real_delay("std", "atd"))
+    return out.select(*[c for c in MOVEMENT_COLUMNS if c in out.columns])

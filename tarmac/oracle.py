@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    from tarmac.reference_sql import REFERENCE_SQL
+    return dict(REFERENCE_SQL)

@@ -37,7 +37,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "movement_log")
+    return spread_small_input(spark, read_table(spark, data_dir, "movement_log"))
+
+
+# Inputs below this size may be re-spread over all cores before heavy parsing.
+SMALL_INPUT_BYTES = 256 << 20
+
+
+def input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files behind a file-based DataFrame."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores when its scan yields too few tasks.
+
+    A file with a single row group is scanned by one task, which would then
+    parse every row alone. Large inputs are split by the scan itself and are
+    returned untouched, so no shuffle is added at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if input_bytes(spark, df) > SMALL_INPUT_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def collect_rule_rows(df: DataFrame) -> list:
