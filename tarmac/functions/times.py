@@ -26,21 +26,15 @@ YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
 
 
 def canonical_time_text(text: Column | str) -> Column:
-    """Rewrite an accepted form as ISO ``yyyy-M-d H:mm[:ss]`` text; others pass unchanged.
+    """Rewrite an accepted form as ISO ``yyyy-M-d H:mm[:ss]`` text; other text gives NULL.
 
-    Each pattern is anchored, so a rewrite either replaces the whole value or
-    nothing; an ISO result is left as it is by the ISO rewrite.
+    A cheap anchored match picks the form first, so each value runs at most
+    one rewrite.
     """
     t = F.col(text) if isinstance(text, str) else text
-    t = F.regexp_replace(t, DAY_FIRST, "$4-$3-$1 $5")
-    t = F.regexp_replace(t, DAY_FIRST_SHORT_YEAR, "20$4-$3-$1 $5")
-    return F.regexp_replace(t, YEAR_FIRST, "$1-$2-$3 $4")
-
-
-def is_accepted_time_text(text: Column | str) -> Column:
-    """True when the text has one of the accepted date(-time) forms."""
-    t = F.col(text) if isinstance(text, str) else text
-    return t.rlike(DAY_FIRST) | t.rlike(DAY_FIRST_SHORT_YEAR) | t.rlike(YEAR_FIRST)
+    return (F.when(t.rlike(DAY_FIRST), F.regexp_replace(t, DAY_FIRST, "$4-$3-$1 $5"))
+            .when(t.rlike(DAY_FIRST_SHORT_YEAR), F.regexp_replace(t, DAY_FIRST_SHORT_YEAR, "20$4-$3-$1 $5"))
+            .when(t.rlike(YEAR_FIRST), F.regexp_replace(t, YEAR_FIRST, "$1-$2-$3 $4")))
 
 
 def parse_timestamp(text: Column | str) -> Column:
@@ -50,8 +44,7 @@ def parse_timestamp(text: Column | str) -> Column:
     to ``TIMESTAMP_NTZ``, which checks the calendar and the clock (31 February,
     hour 24 or second 60 give NULL) and applies no time zone.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    return F.when(is_accepted_time_text(t), canonical_time_text(t).try_cast("timestamp_ntz"))
+    return canonical_time_text(text).try_cast("timestamp_ntz")
 
 
 def scheduled_text(sched_date: Column | str, sched_time: Column | str) -> Column:

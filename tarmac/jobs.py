@@ -59,12 +59,27 @@ def master(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
     return _monthly_movements(movements(spark, data_dir, raw_carrier=True), check_month(month))
 
 
+_RULES: dict[tuple[str, str], tuple] = {}
+
+
 def rules(spark: SparkSession, data_dir: str):
-    """(contracts, tier schemes, handling codes) read from the rule tables."""
-    contracts = load_contracts(read_table(spark, data_dir, "carrier_rules"))
-    schemes = load_schemes(read_table(spark, data_dir, "tariff_tiers"))
-    codes = read_handling_codes(spark, data_dir)
-    return contracts, schemes, codes
+    """(contracts, tier schemes, handling codes) read from the rule tables.
+
+    The rule tables are small configuration; they are read once per
+    application and data folder.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _RULES:
+        contracts = load_contracts(read_table(spark, data_dir, "carrier_rules"))
+        schemes = load_schemes(read_table(spark, data_dir, "tariff_tiers"))
+        codes = read_handling_codes(spark, data_dir)
+        _RULES[key] = (contracts, schemes, codes)
+    return _RULES[key]
+
+
+def codes_of(spark: SparkSession, data_dir: str) -> tuple[int, ...]:
+    """Handling codes of the ``delay_codes`` table (read once per application)."""
+    return rules(spark, data_dir)[2]
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -115,7 +130,7 @@ def arrivals_with_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _departure_delays(movements(spark, data_dir), read_handling_codes(spark, data_dir))
+    return _departure_delays(movements(spark, data_dir), codes_of(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- airline reports
@@ -297,14 +312,14 @@ def delay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handling_code_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.handling_code_flags(movements(spark, data_dir), read_handling_codes(spark, data_dir))
+    return quality.handling_code_flags(movements(spark, data_dir), codes_of(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- analytics
 
 def billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest departure per id with delay metrics (the billing departures)."""
-    return billing_departures(movements(spark, data_dir), read_handling_codes(spark, data_dir))
+    return billing_departures(movements(spark, data_dir), codes_of(spark, data_dir))
 
 
 def carrier_punctuality_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +327,7 @@ def carrier_punctuality_monthly(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def delay_minutes_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.delay_minutes_by_code(billing(spark, data_dir), read_handling_codes(spark, data_dir))
+    return aggregates.delay_minutes_by_code(billing(spark, data_dir), codes_of(spark, data_dir))
 
 
 def handling_minutes_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +360,7 @@ def reconciliation_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_delayed_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.top_delayed_turnarounds(turnaround_pairs(spark, data_dir),
-                                              read_handling_codes(spark, data_dir))
+                                              codes_of(spark, data_dir))
 
 
 def year_over_year_delay(spark: SparkSession, data_dir: str) -> DataFrame:

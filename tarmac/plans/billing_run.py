@@ -72,6 +72,8 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
     legs = report_legs(master_in, contracts, keys=("_scope", "id")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
+        # Materialise both once, before several stages read them side by side.
+        legs.count()
         outputs = list(_outputs(master, master_in, legs, contracts, schemes, codes))
         # All per-scope counts in one job: the union shares the cached inputs.
         counts = None
