@@ -376,3 +376,291 @@ REFERENCE_SQL = {
     "report_early_arrivals": AEROLINAS_EARLY_ARRIVALS_SQL,
     "early_arrivals_china_airlines": CHINA_AIRLINES_EARLY_ARRIVALS_SQL,
 }
+
+
+# --------------------------------------------------------------------------- analytics and checks
+
+BILLING = LATEST + f""",
+billing AS (
+  SELECT *, {_h(1)} AS h1, {_h(2)} AS h2, {_net()} AS net_delay, {_info()} AS info_required
+  FROM latest WHERE direction = 'D')"""
+
+
+def _with_pairs(how: str) -> str:
+    body = _pairs(how)
+    head, select = body.rsplit("\nSELECT ", 1)
+    return head + ",\npairs AS (SELECT " + select + ")"
+
+
+def _pair_net() -> str:
+    return _net("real_delay")
+
+
+CARRIER_PUNCTUALITY_MONTHLY_SQL = BILLING + """
+SELECT carrier, CAST(year(std) AS INTEGER) AS year, CAST(month(std) AS INTEGER) AS month,
+       count(*) AS departures, count(atd) AS with_actual, count(real_delay) AS delayed,
+       count(*) FILTER (WHERE real_delay >= 15) AS delayed_15,
+       count(*) FILTER (WHERE real_delay >= 60) AS delayed_60,
+       avg(CASE WHEN atd IS NOT NULL THEN coalesce(real_delay, 0) END) AS avg_delay,
+       max(real_delay) AS max_delay
+FROM billing WHERE std IS NOT NULL GROUP BY 1, 2, 3"""
+
+HANDLING_MINUTES_BY_STATION_SQL = BILLING + """
+SELECT station, CAST(year(std) AS INTEGER) AS year, CAST(month(std) AS INTEGER) AS month,
+       count(*) AS departures, CAST(coalesce(sum(real_delay), 0) AS BIGINT) AS real_minutes,
+       CAST(sum(h1 + h2) AS DOUBLE) AS handling_minutes, CAST(sum(net_delay) AS BIGINT) AS net_minutes
+FROM billing WHERE std IS NOT NULL GROUP BY 1, 2, 3"""
+
+DELAY_MINUTES_BY_CODE_SQL = BILLING + f""",
+causes AS (
+  SELECT carrier, delay_code_1 AS code, delay_min_1 AS mins FROM billing
+  UNION ALL SELECT carrier, delay_code_2, delay_min_2 FROM billing)
+SELECT carrier, trim(code, {_WS}) AS code, count(*) AS causes,
+       CAST(sum(coalesce({_num('mins')}, 0)) AS DOUBLE) AS minutes,
+       bool_or(coalesce({_num('code')} IN ({_HANDLING_D}), false)) AS handling
+FROM causes WHERE code IS NOT NULL GROUP BY 1, 2"""
+
+STAND_DELAY_PROFILE_SQL = BILLING + """
+SELECT station, stand, count(*) AS departures, avg(net_delay) AS avg_net_delay,
+       max(net_delay) AS max_net_delay, count(*) FILTER (WHERE net_delay >= 60) AS over_60
+FROM billing GROUP BY 1, 2"""
+
+ROUTE_DELAY_RANKING_SQL = BILLING + """
+SELECT station, destination, count(*) AS departures, avg(net_delay) AS avg_net_delay,
+       count(*) FILTER (WHERE net_delay >= 60) AS delayed_60
+FROM billing GROUP BY 1, 2"""
+
+RECONCILIATION_RATE_BY_CARRIER_SQL = BILLING + """
+SELECT carrier, count(*) AS delayed, count(*) FILTER (WHERE info_required = 'YES') AS mismatched,
+       count(*) FILTER (WHERE info_required = 'YES') / count(*) AS share
+FROM billing WHERE real_delay IS NOT NULL GROUP BY 1"""
+
+HOURLY_DELAY_PROFILE_SQL = BILLING + """
+SELECT station, CAST(hour(std) AS INTEGER) AS hour, count(*) AS departures, count(atd) AS with_actual,
+       count(*) FILTER (WHERE real_delay >= 15) AS delayed_15, avg(net_delay) AS avg_net_delay
+FROM billing WHERE std IS NOT NULL GROUP BY 1, 2"""
+
+YEAR_OVER_YEAR_DELAY_SQL = BILLING + """,
+monthly AS (
+  SELECT carrier, CAST(year(std) AS INTEGER) AS year, CAST(month(std) AS INTEGER) AS month,
+         count(*) AS departures, avg(coalesce(real_delay, 0)) AS avg_delay
+  FROM billing WHERE std IS NOT NULL AND atd IS NOT NULL GROUP BY 1, 2, 3)
+SELECT m.carrier, m.year, m.month, m.departures, m.avg_delay, p.avg_delay AS prev_avg_delay
+FROM monthly m LEFT JOIN monthly p
+  ON m.carrier IS NOT DISTINCT FROM p.carrier AND p.year = m.year - 1 AND p.month = m.month"""
+
+TOP_DELAYED_TURNAROUNDS_SQL = _with_pairs("inner") + f"""
+SELECT carrier_out, CAST(rank AS INTEGER) AS rank, id, net_delay, real_delay, std FROM (
+  SELECT carrier_out, id, net_delay, real_delay, std,
+         row_number() OVER (PARTITION BY carrier_out
+                            ORDER BY net_delay DESC, real_delay DESC NULLS LAST, id ASC) AS rank
+  FROM (SELECT *, {_pair_net()} AS net_delay FROM pairs WHERE carrier_out IS NOT NULL))
+WHERE rank <= 10"""
+
+TURN_RATES_ALL_SQL = _with_pairs("inner") + f"""
+SELECT carrier_out, {_tier('early_min', _TURN, '100%')} AS rate_in,
+       {_tier('net_delay', _TURN, '100%')} AS rate_out, count(*) AS turnarounds
+FROM (SELECT *, {_pair_net()} AS net_delay FROM pairs) GROUP BY 1, 2, 3"""
+
+TIERED_SURCHARGE_ALL_SQL = _with_pairs("from_departure") + f"""
+SELECT carrier_out, CAST(year(std) AS INTEGER) AS year, CAST(month(std) AS INTEGER) AS month,
+       {_tier('net_delay', _TIERED, '45%')} AS surcharge, count(*) AS departures,
+       CAST(sum(net_delay) AS BIGINT) AS net_minutes
+FROM (SELECT *, {_pair_net()} AS net_delay FROM pairs) GROUP BY 1, 2, 3, 4"""
+
+DAYTIME_SURCHARGE_ALL_SQL = _with_pairs("inner") + f"""
+SELECT carrier_out, {_daytime('real_delay', 'atd', 'flight_type_in', 'flight_type_out')} AS surcharge,
+       count(*) AS turnarounds, CAST(coalesce(sum(real_delay), 0) AS BIGINT) AS real_minutes
+FROM pairs GROUP BY 1, 2"""
+
+GROUND_TIME_BY_MODEL_SQL = _with_pairs("inner") + """
+SELECT model, count(*) AS turnarounds, avg(g) AS avg_ground_min, min(g) AS min_ground_min,
+       max(g) AS max_ground_min
+FROM (SELECT model, (epoch(std) - epoch(sta)) / 60.0 AS g FROM pairs
+      WHERE sta IS NOT NULL AND std IS NOT NULL AND std >= sta) GROUP BY 1"""
+
+EARLY_ARRIVAL_HISTOGRAM_SQL = _with_pairs("from_arrival") + """
+SELECT carrier_in, CAST(least(floor(early_min / 15) * 15, 240) AS BIGINT) AS bin_from, count(*) AS arrivals
+FROM pairs WHERE early_min IS NOT NULL GROUP BY 1, 2"""
+
+CARRIER_SWITCH_TURNAROUNDS_SQL = _with_pairs("inner") + """
+SELECT id, carrier_in, carrier_out, sta, std FROM pairs WHERE carrier_in IS DISTINCT FROM carrier_out"""
+
+CROSS_MONTH_TURNAROUNDS_SQL = _with_pairs("inner") + """
+SELECT id, carrier_out, sta, std, CAST(year(sta) * 100 + month(sta) AS INTEGER) AS arrival_ym,
+       CAST(year(std) * 100 + month(std) AS INTEGER) AS departure_ym
+FROM pairs WHERE sta IS NOT NULL AND std IS NOT NULL
+  AND year(sta) * 100 + month(sta) <> year(std) * 100 + month(std)"""
+
+ARRIVAL_AFTER_DEPARTURE_SQL = _with_pairs("inner") + """
+SELECT id, carrier_out, sta, std, (epoch(sta) - epoch(std)) / 60.0 AS gap_min
+FROM pairs WHERE sta IS NOT NULL AND std IS NOT NULL AND sta > std"""
+
+
+def _orphans(direction: str, other: str) -> str:
+    return LATEST + f"""
+SELECT id, carrier, station, std FROM latest l
+WHERE direction = '{direction}' AND id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM norm n WHERE n.direction = '{other}' AND n.id = l.id)"""
+
+
+ORPHAN_DEPARTURES_SQL = _orphans("D", "A")
+ORPHAN_ARRIVALS_SQL = _orphans("A", "D")
+
+UNPARSABLE_TIMES_SQL = f"""
+WITH _base AS (
+  SELECT id, direction, station, sched_date, sched_time, atd, CAST(received_at AS TIMESTAMP) AS received_at,
+         {_nz('sched_date')} AS _d, {_nz('sched_time')} AS _t, {_nz('atd')} AS _a,
+         {_nz('sched_date')} || ' ' || {_nz('sched_time')} AS _std_text,
+         trim({_nz('atd')}, {_WS}) AS _atd_text
+  FROM movement_log),
+_p AS (SELECT *, {_ts('_std_text')} AS _std, {_ts('_atd_text')} AS _atd FROM _base),
+_f AS (SELECT *, (_d IS NOT NULL AND _t IS NOT NULL AND _std IS NULL) AS bad_std,
+              (_a IS NOT NULL AND _atd IS NULL) AS bad_atd FROM _p)
+SELECT id, direction, station, sched_date, sched_time, atd, bad_std, bad_atd, received_at
+FROM _f WHERE bad_std OR bad_atd"""
+
+
+def _bad(i: int) -> str:
+    code, mins = f"delay_code_{i}", f"delay_min_{i}"
+    valid_code = f"coalesce({_num(code)} = floor({_num(code)}) AND {_num(code)} BETWEEN 0 AND 99, false)"
+    return f"""
+SELECT id, station, received_at, 'bad_code_{i}' AS problem, {code} AS value FROM deps
+WHERE {code} IS NOT NULL AND NOT {valid_code}
+UNION ALL
+SELECT id, station, received_at, 'bad_minutes_{i}', {mins} FROM deps
+WHERE {mins} IS NOT NULL AND NOT coalesce({_num(mins)} >= 0, false)
+UNION ALL
+SELECT id, station, received_at, 'minutes_without_code_{i}', {mins} FROM deps
+WHERE {mins} IS NOT NULL AND {code} IS NULL"""
+
+
+INVALID_DELAY_FIELDS_SQL = NORM + ",\ndeps AS (SELECT * FROM norm WHERE direction = 'D')" + \
+    _bad(1) + "\nUNION ALL" + _bad(2)
+
+DIRECTION_ANOMALIES_SQL = f"""
+SELECT station, direction AS raw_direction, count(*) AS rows FROM movement_log
+WHERE coalesce((CASE WHEN {_t(_nz('direction'))} = 'P' THEN 'D' ELSE {_t(_nz('direction'))} END)
+               IN ('A', 'D'), false) = false
+GROUP BY 1, 2"""
+
+_LOG_COLS = ("id, direction, transport, flight_type, registration, model, mtow, seats, stand, carrier, "
+             "flight_no, origin, destination, sched_date, sched_time, delay_code_1, delay_min_1, "
+             "delay_code_2, delay_min_2, atd, atot, station, remarks, received_at")
+
+DUPLICATE_LOG_ROWS_SQL = f"""
+SELECT {_LOG_COLS}, count(*) AS copies FROM movement_log GROUP BY ALL HAVING count(*) >= 2"""
+
+MULTI_LEG_IDS_SQL = NORM + """
+SELECT id, direction, count(*) AS legs, min(std) AS first_std, max(std) AS last_std,
+       bool_or(std IS NULL) AS undated
+FROM (SELECT DISTINCT * FROM norm WHERE direction IN ('A', 'D') AND id IS NOT NULL)
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+LATE_RECEIVED_ROWS_SQL = NORM + """
+SELECT id, direction, station, event_time, received_at, lateness_hours FROM (
+  SELECT *, (epoch(received_at) - epoch(event_time)) / 3600.0 AS lateness_hours
+  FROM (SELECT *, coalesce(atd, std) AS event_time FROM norm) WHERE event_time IS NOT NULL)
+WHERE lateness_hours > 24"""
+
+
+def _vocab(field: str, pairs: list[tuple[str, str]]) -> str:
+    listed = ", ".join(f"'{k}'" for k, _ in pairs)
+    return f"""
+SELECT '{field}' AS field, {field} AS raw_value, {_map(_t(_nz(field)), pairs)} AS normalized,
+       coalesce({_t(_nz(field))} IN ({listed}), false) AS mapped, count(*) AS rows
+FROM movement_log GROUP BY {field}"""
+
+
+VOCABULARY_AUDIT_SQL = _vocab("transport", _TRANSPORT) + "\nUNION ALL" + _vocab("flight_type", _FLIGHT_TYPE)
+
+CARRIER_CODE_VARIANTS_SQL = f"""
+WITH v AS (SELECT carrier AS raw_carrier, {_t(_nz('carrier'))} AS normalized, count(*) AS rows
+           FROM movement_log GROUP BY carrier),
+a AS (SELECT upper(trim(alias)) AS alias, min(upper(trim(carrier))) AS canonical
+      FROM (SELECT carrier, unnest(aliases) AS alias FROM carrier_rules) GROUP BY 1)
+SELECT raw_carrier, normalized, coalesce(a.canonical, normalized) AS canonical, rows
+FROM v LEFT JOIN a ON v.normalized = a.alias"""
+
+_DELAYS_CTE = NORM + f""",
+delays AS (
+  SELECT id, carrier, station, std, atd, real_delay, delay_code_1, delay_min_1, delay_code_2, delay_min_2,
+         {_net()} AS net_delay, {_info()} AS info_required, {_flag_code('delay_code_1')} AS flag_code_1,
+         {_flag_code('delay_code_2')} AS flag_code_2, {_h(1)} AS h1, {_h(2)} AS h2, received_at
+  FROM norm WHERE direction = 'D')"""
+
+DELAY_RECONCILIATION_SQL = _DELAYS_CTE + f"""
+SELECT id, carrier, station, std, real_delay, d AS declared_minutes, real_delay - d AS gap,
+       delay_code_1, delay_min_1, delay_code_2, delay_min_2
+FROM (SELECT *, CAST(round_even(coalesce({_num('delay_min_1')}, 0) + coalesce({_num('delay_min_2')}, 0), 0)
+                     AS BIGINT) AS d FROM delays)
+WHERE info_required = 'YES'"""
+
+HANDLING_CODE_FLAGS_SQL = _DELAYS_CTE + """
+SELECT station, carrier, count(*) AS departures, count(*) FILTER (WHERE flag_code_1 OR flag_code_2) AS flagged,
+       CAST(sum(h1 + h2) AS DOUBLE) AS handling_minutes, CAST(coalesce(sum(real_delay), 0) AS BIGINT) AS real_minutes
+FROM delays GROUP BY 1, 2"""
+
+STATION_MONTHLY_OVERVIEW_SQL = NORM + """
+SELECT n.station, s.city, s.country, n.year, n.month, n.arrivals, n.departures, n.aircraft FROM (
+  SELECT station, CAST(year(std) AS INTEGER) AS year, CAST(month(std) AS INTEGER) AS month,
+         count(*) FILTER (WHERE direction = 'A') AS arrivals,
+         count(*) FILTER (WHERE direction = 'D') AS departures,
+         CAST(count(DISTINCT registration) AS BIGINT) AS aircraft
+  FROM (SELECT DISTINCT * FROM norm WHERE direction IN ('A', 'D') AND std IS NOT NULL) GROUP BY 1, 2, 3) n
+JOIN stations s ON s.station = n.station"""
+
+_FIELDS = (("id", 26), ("direction", 10), ("transport", 14), ("flight_type", 12), ("registration", 27),
+           ("model", 16), ("mtow", 62), ("seats", 7), ("stand", 8), ("carrier", 2), ("flight_no", 3),
+           ("origin", 1), ("destination", 28), ("sched_date", 41), ("sched_time", 30),
+           ("delay_code_1", 19), ("delay_min_1", 23), ("delay_code_2", 20), ("delay_min_2", 24),
+           ("atd", 63), ("atot", 42))
+
+
+def _field(pos: int) -> str:
+    f = f"f[{pos + 1}]"
+    unq = (f"(CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
+           f"THEN substr({f}, 2, length({f}) - 2) ELSE {f} END)")
+    return _nz(unq)
+
+
+LOAD_MOVEMENT_FILES_SQL = r"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS body FROM log_lines),
+h AS (SELECT file_name FROM l WHERE line_no = 1 AND len(string_split(body, chr(9))) >= 64),
+d AS (SELECT l.file_name, l.line_no, string_split(l.body, chr(9)) AS f FROM l JOIN h USING (file_name)
+      WHERE l.line_no > 1 AND l.body <> '')
+SELECT file_name, line_no, """ + ", ".join(f"{_field(p)} AS {n}" for n, p in _FIELDS) + "\nFROM d"
+
+REFERENCE_SQL.update({
+    "carrier_punctuality_monthly": CARRIER_PUNCTUALITY_MONTHLY_SQL,
+    "handling_minutes_by_station": HANDLING_MINUTES_BY_STATION_SQL,
+    "delay_minutes_by_code": DELAY_MINUTES_BY_CODE_SQL,
+    "stand_delay_profile": STAND_DELAY_PROFILE_SQL,
+    "route_delay_ranking": ROUTE_DELAY_RANKING_SQL,
+    "reconciliation_rate_by_carrier": RECONCILIATION_RATE_BY_CARRIER_SQL,
+    "hourly_delay_profile": HOURLY_DELAY_PROFILE_SQL,
+    "year_over_year_delay": YEAR_OVER_YEAR_DELAY_SQL,
+    "top_delayed_turnarounds": TOP_DELAYED_TURNAROUNDS_SQL,
+    "turn_rates_all": TURN_RATES_ALL_SQL,
+    "tiered_surcharge_all": TIERED_SURCHARGE_ALL_SQL,
+    "daytime_surcharge_all": DAYTIME_SURCHARGE_ALL_SQL,
+    "ground_time_by_model": GROUND_TIME_BY_MODEL_SQL,
+    "early_arrival_histogram": EARLY_ARRIVAL_HISTOGRAM_SQL,
+    "carrier_switch_turnarounds": CARRIER_SWITCH_TURNAROUNDS_SQL,
+    "cross_month_turnarounds": CROSS_MONTH_TURNAROUNDS_SQL,
+    "arrival_after_departure": ARRIVAL_AFTER_DEPARTURE_SQL,
+    "orphan_departures": ORPHAN_DEPARTURES_SQL,
+    "orphan_arrivals": ORPHAN_ARRIVALS_SQL,
+    "unparsable_times": UNPARSABLE_TIMES_SQL,
+    "invalid_delay_fields": INVALID_DELAY_FIELDS_SQL,
+    "direction_anomalies": DIRECTION_ANOMALIES_SQL,
+    "duplicate_log_rows": DUPLICATE_LOG_ROWS_SQL,
+    "multi_leg_ids": MULTI_LEG_IDS_SQL,
+    "late_received_rows": LATE_RECEIVED_ROWS_SQL,
+    "vocabulary_audit": VOCABULARY_AUDIT_SQL,
+    "carrier_code_variants": CARRIER_CODE_VARIANTS_SQL,
+    "delay_reconciliation": DELAY_RECONCILIATION_SQL,
+    "handling_code_flags": HANDLING_CODE_FLAGS_SQL,
+    "station_monthly_overview": STATION_MONTHLY_OVERVIEW_SQL,
+    "load_movement_files": LOAD_MOVEMENT_FILES_SQL,
+})

@@ -95,14 +95,16 @@ def run_delay_alerts(spark: SparkSession, source_dir: str, schema: T.StructType,
 def monthly_counters(rows: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Departures and long delays per station, carrier and month, repeats dropped.
 
-    Identical rows share ``received_at``, so duplicates are dropped within a
-    watermark on it and the de-duplication state stays bounded.
+    Rows identical after normalisation are counted once. Identical rows share
+    ``received_at``, so duplicates are dropped within a watermark on it and
+    the de-duplication state stays bounded.
     """
-    deduped = (rows.withColumn("_wm", F.col("received_at").cast("timestamp"))
+    norm = normalize_movements(rows)
+    deduped = (norm.withColumn("_wm", F.col("received_at").cast("timestamp"))
                .withWatermark("_wm", watermark)
-               .dropDuplicates([*rows.columns, "_wm"])
+               .dropDuplicates([*norm.columns, "_wm"])
                .drop("_wm"))
-    deps = normalize_movements(deduped).where((F.col("direction") == "D") & F.col("std").isNotNull())
+    deps = deduped.where((F.col("direction") == "D") & F.col("std").isNotNull())
     return deps.groupBy("station", "carrier", F.year("std").cast("int").alias("year"),
                         F.month("std").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("departures"),
