@@ -17,21 +17,33 @@ from tarmac.functions.delays import (
 from tarmac.operators.legs import latest_per_key
 
 
+def delay_metric_columns(codes: Iterable[int] = HANDLING_CODES) -> list:
+    """``net_delay``, ``info_required`` and both code flags, over columns ``h1`` and ``h2``."""
+    codes = tuple(codes)
+    return [net_delay("real_delay", F.col("h1"), F.col("h2")).alias("net_delay"),
+            info_required("real_delay", "delay_min_1", "delay_min_2").alias("info_required"),
+            flag_handling_code("delay_code_1", codes).alias("flag_code_1"),
+            flag_handling_code("delay_code_2", codes).alias("flag_code_2")]
+
+
+def with_handling(df: DataFrame, codes: Iterable[int] = HANDLING_CODES) -> DataFrame:
+    """Add the handling minutes ``h1`` and ``h2`` of both delay causes."""
+    codes = tuple(codes)
+    return df.select("*", handling_minutes("delay_code_1", "delay_min_1", codes).alias("h1"),
+                     handling_minutes("delay_code_2", "delay_min_2", codes).alias("h2"))
+
+
 def with_delay_metrics(df: DataFrame, codes: Iterable[int] = HANDLING_CODES,
                        keep_handling: bool = False) -> DataFrame:
     """Add ``net_delay``, ``info_required`` and the two handling-code flags.
 
     With ``keep_handling`` the handling minutes of both causes are kept as
-    ``h1`` and ``h2`` for aggregation.
+    ``h1`` and ``h2`` for aggregation. Two projections: the handling minutes,
+    then the metrics that use them.
     """
-    codes = tuple(codes)
-    out = (df.withColumn("h1", handling_minutes("delay_code_1", "delay_min_1", codes))
-             .withColumn("h2", handling_minutes("delay_code_2", "delay_min_2", codes))
-             .withColumn("net_delay", net_delay("real_delay", F.col("h1"), F.col("h2")))
-             .withColumn("info_required", info_required("real_delay", "delay_min_1", "delay_min_2"))
-             .withColumn("flag_code_1", flag_handling_code("delay_code_1", codes))
-             .withColumn("flag_code_2", flag_handling_code("delay_code_2", codes)))
-    return out if keep_handling else out.drop("h1", "h2")
+    staged = with_handling(df, codes)
+    keep = [c for c in staged.columns if keep_handling or c not in ("h1", "h2")]
+    return staged.select(*keep, *delay_metric_columns(codes))
 
 
 DEPARTURE_DELAY_COLUMNS = (

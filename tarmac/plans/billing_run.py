@@ -16,6 +16,7 @@ folder under the output root.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from tarmac.operators.month import check_month, master_order, scoped_master
 from tarmac.plans.contracts import MASTER_OUTPUT, STANDARD_CONTRACTS, CarrierContract
 from tarmac.plans.reports import build_report, flag_columns, report_input, report_legs, report_order
 from tarmac.plans.sink import FileSystem, final_path, is_complete, write_scoped
+from tarmac.plans.workspace import shared_dir
 
 MANIFEST_FIELDS = [
     T.StructField("output", T.StringType()),
@@ -54,7 +56,8 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
                 scope: str | None = None, scope_values: Sequence[str] = ("",),
                 contracts: Sequence[CarrierContract] = STANDARD_CONTRACTS,
                 schemes: Mapping[str, tuple[Tier, ...]] = STANDARD_SCHEMES,
-                codes: Iterable[int] = HANDLING_CODES) -> list[tuple[str, str, int, int | None, bool]]:
+                codes: Iterable[int] = HANDLING_CODES,
+                parallel_outputs: int = 4) -> list[tuple[str, str, int, int | None, bool]]:
     """Run the master and all contracts for every scope; return manifest tuples.
 
     ``movements`` are normalised movements with the raw carrier text. Each
@@ -67,33 +70,45 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
     fs = FileSystem(spark, out_root)
     fs.mkdirs(out_root)
 
-    master = scoped_master(movements, months, scope).persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(spark)
+    # The master and the shared legs are checkpointed to the session's shared
+    # folder: every output reads them, a lost executor recovers them from
+    # files instead of recomputing the scan, and later plans start from a
+    # short lineage.
+    staged = scoped_master(movements, months, scope).persist(StorageLevel.MEMORY_AND_DISK)
+    master = staged.checkpoint(eager=True)
+    staged.unpersist()
     master_in = report_input(master)
-    legs = report_legs(master_in, contracts, keys=("_scope", "id")).persist(
+    staged_legs = report_legs(master_in, contracts, keys=("_scope", "id")).persist(
         StorageLevel.MEMORY_AND_DISK)
+    legs = staged_legs.checkpoint(eager=True)
+    staged_legs.unpersist()
+    master.persist(StorageLevel.MEMORY_AND_DISK)
+    legs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Materialise both once, before several stages read them side by side.
-        legs.count()
         outputs = list(_outputs(master, master_in, legs, contracts, schemes, codes))
-        # All per-scope counts in one job: the union shares the cached inputs.
-        counts = None
-        for name, frame, _, flags in outputs:
-            flagged = (F.sum(F.when(F.greatest(*[F.col(f) for f in flags]), 1).otherwise(0))
-                       if len(flags) > 1 else
-                       F.sum(F.when(F.col(flags[0]), 1).otherwise(0)) if flags else
-                       F.lit(None).cast("long"))
-            part = frame.groupBy("_scope").agg(F.count(F.lit(1)).alias("rows"),
-                                               flagged.cast("long").alias("flagged"))
-            part = part.select(F.lit(name).alias("output"), "_scope", "rows", "flagged")
-            counts = part if counts is None else counts.unionByName(part)
-        found = {(r["output"], r["_scope"] or ""): (r["rows"], r["flagged"])
-                 for r in counts.collect()}
-
-        for name, frame, order, _ in outputs:
-            todo = {s for (o, s) in found if o == name
-                    and not is_complete(fs, final_path(out_root, name, s))}
+
+        def produce(output) -> dict:
+            name, frame, order, flags = output
+            if len(flags) > 1:
+                flagged = F.count_if(F.greatest(*[F.col(f) for f in flags]))
+            elif flags:
+                flagged = F.count_if(F.col(flags[0]))
+            else:
+                flagged = F.lit(None).cast("long")
+            counts = {(r["_scope"] or ""): (r["rows"], r["flagged"]) for r in
+                      frame.groupBy("_scope").agg(F.count(F.lit(1)).alias("rows"),
+                                                  flagged.cast("long").alias("flagged")).collect()}
+            todo = {sc for sc in counts if not is_complete(fs, final_path(out_root, name, sc))}
             if todo:
                 write_scoped(spark, frame, out_root, name, order, scopes=todo)
+            return counts
+
+        # The outputs are independent small jobs over the cached legs; running a
+        # few at once keeps the executors busy. Each output commits on its own.
+        with ThreadPoolExecutor(max_workers=min(parallel_outputs, len(outputs))) as pool:
+            results = list(pool.map(produce, outputs))
+        found = {(o[0], sc): v for o, res in zip(outputs, results) for sc, v in res.items()}
     finally:
         legs.unpersist()
         master.unpersist()

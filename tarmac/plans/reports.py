@@ -15,11 +15,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.delays import HANDLING_CODES, real_delay
+from tarmac.functions.delays import HANDLING_CODES
 from tarmac.functions.flags import flag_rate
 from tarmac.functions.tariffs import STANDARD_SCHEMES, Tier, daytime_surcharge, tier_rate
 from tarmac.functions.text import code_key
-from tarmac.operators.departures import with_delay_metrics
+from tarmac.operators.departures import delay_metric_columns, with_handling
 from tarmac.operators.legs import latest_legs_by_id, pair_frame
 from tarmac.operators.normalize import MASTER_COLUMNS
 from tarmac.plans.contracts import CarrierContract
@@ -124,35 +124,38 @@ def build_report(contract: CarrierContract, master_in: DataFrame, legs: DataFram
     if legs is None:
         legs = report_legs(master_in, [contract], keys=(*extra, "id"))
     (arr_name, _), (dep_name, _) = leg_specs(contract)
-    p = pair_frame(legs, arr_name, dep_name, contract.pairing, extra=extra)
-    p = p.withColumn("real_delay", real_delay("std", "atd"))
+    # The report names the contract's carrier code, not the legs' spellings.
+    p = pair_frame(legs, arr_name, dep_name, contract.pairing, extra=extra).drop(
+        "carrier_in", "carrier_out")
     lit_carrier = F.lit(contract.carrier)
+    t = F.col
 
     if layout == "daytime":
-        p = p.withColumn("carrier", lit_carrier).withColumn(
-            "surcharge", daytime_surcharge(F.col("real_delay"), F.col("atd"),
-                                           F.col("flight_type_in"), F.col("flight_type_out"),
-                                           schemes["daytime_surcharge"]))
-        p = p.withColumn("flagged", F.col("surcharge") != F.lit(""))
+        surcharge = daytime_surcharge(t("real_delay"), t("atd"), t("flight_type_in"),
+                                      t("flight_type_out"), schemes["daytime_surcharge"])
+        p = p.select("*", lit_carrier.alias("carrier"), surcharge.alias("surcharge"))
+        p = p.select("*", (t("surcharge") != F.lit("")).alias("flagged"))
     elif layout == "turn_rate":
         rates = schemes["turn_rate"]
-        p = (with_delay_metrics(p, codes)
-             .withColumn("carrier_in", lit_carrier).withColumn("carrier_out", lit_carrier)
-             .withColumn("turn_rate_in", tier_rate(F.col("early_min"), rates))
-             .withColumn("turn_rate_out", tier_rate(F.col("net_delay"), rates)))
-        p = (p.withColumn("flag_rate_in", flag_rate(F.col("turn_rate_in")))
-             .withColumn("flag_rate_out", flag_rate(F.col("turn_rate_out"))))
+        p = with_handling(p, codes).select(
+            "*", *delay_metric_columns(codes), lit_carrier.alias("carrier_in"),
+            lit_carrier.alias("carrier_out"), tier_rate(t("early_min"), rates).alias("turn_rate_in"))
+        p = p.select("*", tier_rate(t("net_delay"), rates).alias("turn_rate_out"),
+                     flag_rate(t("turn_rate_in")).alias("flag_rate_in"))
+        p = p.select("*", flag_rate(t("turn_rate_out")).alias("flag_rate_out"))
     elif layout in ("departures", "tiered"):
-        p = with_delay_metrics(p, codes).withColumn("carrier", lit_carrier)
+        p = with_handling(p, codes).select("*", delay_metric_columns(codes)[0],
+                                           lit_carrier.alias("carrier"))
         if layout == "tiered":
-            p = p.withColumn("surcharge", tier_rate(F.col("net_delay"), schemes[contract.tier_scheme]))
-            p = p.withColumn("flagged", F.coalesce(F.col("surcharge") != F.lit(""), F.lit(False)))
+            surcharge = tier_rate(t("net_delay"), schemes[contract.tier_scheme])
+            p = p.select("*", surcharge.alias("surcharge"))
+            p = p.select("*", F.coalesce(t("surcharge") != F.lit(""), F.lit(False)).alias("flagged"))
         else:
-            p = p.withColumn("flagged", F.coalesce(
-                F.col("net_delay") >= F.lit(contract.threshold_min), F.lit(False)))
+            p = p.select("*", F.coalesce(t("net_delay") >= F.lit(contract.threshold_min),
+                                         F.lit(False)).alias("flagged"))
     elif layout == "arrivals":
-        p = p.withColumn("carrier", lit_carrier).withColumn(
-            "flagged", F.coalesce(F.col("early_min") >= F.lit(contract.threshold_min), F.lit(False)))
+        p = p.select("*", lit_carrier.alias("carrier"),
+                     F.coalesce(t("early_min") >= F.lit(contract.threshold_min), F.lit(False)).alias("flagged"))
     return p.select(*extra, *LAYOUTS[layout])
 
 
