@@ -62,10 +62,28 @@ def flag_columns(contract: CarrierContract) -> tuple[str, ...]:
     return TURN_RATE_FLAGS if contract.kind == "turn_rate" else ("flagged",)
 
 
+# Columns a report needs from the master table.
+REQUIRED_COLUMNS = ("id", "direction", "transport", "flight_type", "registration", "model", "mtow",
+                    "stand", "carrier", "flight_no", "origin", "destination", "std", "atd",
+                    "delay_code_1", "delay_min_1", "delay_code_2", "delay_min_2")
+
+
 def report_input(master: DataFrame) -> DataFrame:
-    """Master rows with carrier and direction read trimmed and upper-cased."""
-    return (master.withColumn("carrier", code_key("carrier"))
-            .withColumn("direction", code_key("direction")))
+    """Master rows with carrier and direction read trimmed and upper-cased.
+
+    Raises ``KeyError`` listing the required columns the input lacks.
+    """
+    missing = [c for c in REQUIRED_COLUMNS if c not in master.columns]
+    if missing:
+        raise KeyError(f"input lacks required columns: {missing}")
+    out = master.withColumn("carrier", code_key("carrier")).withColumn("direction", code_key("direction"))
+    for c in MASTER_COLUMNS:
+        if c not in out.columns:
+            out = out.withColumn(c, F.lit(None).cast("bigint" if c == "real_delay" else "string"))
+    if "real_delay" not in master.columns:
+        from tarmac.functions.delays import real_delay
+        out = out.withColumn("real_delay", real_delay("std", "atd"))
+    return out
 
 
 def _spec_name(direction: str, aliases: tuple[str, ...] | None) -> str:

@@ -53,8 +53,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (line numbers need the whole file);
     export files are per station and month, so each is bounded in size.
     """
-    files = (spark.read.option("wholetext", True).text(path)
-             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"),
                      F.split(F.col("value"), "\n").alias("pieces")))
     lines = files.select("file_name", F.size("pieces").alias("n"),
                          F.posexplode("pieces").alias("pos", "line"))
@@ -140,3 +140,24 @@ def parse_movement_lines(lines: DataFrame) -> DataFrame:
         raw = F.try_element_at(F.col("fields"), F.lit(pos + 1))
         cols.append(missing_to_null(_unquote(raw)).alias(name))
     return data.select(*cols)
+
+
+def read_movement_files(spark: SparkSession, path: str, positions=FIELD_POSITIONS,
+                        names=None, strict: bool = True) -> DataFrame:
+    """Read tab-separated export files at ``path`` into named text columns by position.
+
+    ``names`` renames the columns (one name per position, else ``ValueError``).
+    With ``strict`` a file whose header lacks a used position raises
+    ``IndexError``; otherwise such files are left out (see :func:`rejected_files`).
+    """
+    names = list(names) if names is not None else [n for n, _ in positions]
+    validate_names(names, positions)
+    lines = read_text_files(spark, path)
+    if strict:
+        narrow = check_files(lines).where(~F.col("accepted")).select("file_name", "header_fields")
+        bad = narrow.limit(1).collect()
+        if bad:
+            validate_positions(bad[0]["header_fields"] or 0, positions)
+    parsed = parse_movement_lines(lines)
+    return parsed.select("file_name", "line_no",
+                         *[F.col(n).alias(new) for (n, _), new in zip(positions, names)])
