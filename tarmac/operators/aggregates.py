@@ -16,6 +16,7 @@ from tarmac.functions.delays import HANDLING_CODES, is_handling_code, number
 from tarmac.functions.tariffs import STANDARD_SCHEMES, Tier, daytime_surcharge, tier_rate
 from tarmac.functions.text import strip_unicode
 from tarmac.operators.departures import with_delay_metrics
+from tarmac.sources.tables import broadcast_if_small
 
 
 def _ym_keys(c: str = "std"):
@@ -169,8 +170,9 @@ def station_monthly_overview(movements: DataFrame, stations: DataFrame) -> DataF
         F.count_if(F.col("direction") == "A").alias("arrivals"),
         F.count_if(F.col("direction") == "D").alias("departures"),
         F.count_distinct("registration").alias("aircraft"))
-    # The stations table is a small fixed configuration table.
-    return (counts.join(F.broadcast(stations.select("station", "city", "country")), "station", "inner")
+    # The stations table is configuration: broadcast once its size is checked.
+    details = broadcast_if_small(stations.select("station", "city", "country"))
+    return (counts.join(details, "station", "inner")
             .select("station", "city", "country", "year", "month", "arrivals", "departures",
                     F.col("aircraft").cast("long")))
 

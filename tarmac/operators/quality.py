@@ -146,7 +146,9 @@ def orphan_legs(movements: DataFrame, direction: str) -> DataFrame:
     other = "A" if direction == "D" else "D"
     kept = latest_leg_per_id(movements).where(
         (F.col("direction") == direction) & F.col("id").isNotNull())
-    opposite = movements.where((F.col("direction") == other) & F.col("id").isNotNull()).select("id")
+    # Distinct first: a partial aggregate collapses repeated ids before the shuffle.
+    opposite = (movements.where((F.col("direction") == other) & F.col("id").isNotNull())
+                .select("id").distinct())
     return kept.join(opposite, "id", "left_anti").select("id", "carrier", "station", "std")
 
 

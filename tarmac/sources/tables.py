@@ -78,6 +78,13 @@ def collect_rule_rows(df: DataFrame) -> list:
     return rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_RULE_ROWS) -> DataFrame:
+    """Mark a configuration table for broadcast after checking its size; otherwise leave it."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def handling_codes(delay_codes: DataFrame) -> tuple[int, ...]:
     """Integer codes marked as ground handling in a ``delay_codes`` table."""
     rows = collect_rule_rows(

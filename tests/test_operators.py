@@ -92,3 +92,17 @@ def test_odd_tables_run(spark, data_root):
     assert jobs.report_united(spark, odd).count() >= 0
     dup = jobs.latest_leg_per_id(spark, odd).groupBy("direction", "id").count().where("count > 1")
     assert dup.count() == 0
+
+
+def _executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
+    from tarmac import jobs
+    d = f"{data_root}/sf0.001"
+    assert "partial_max" in _executed(jobs.latest_leg_per_id(spark, d))
+    assert "partial_max" in _executed(jobs.turnaround_pairs(spark, d))
+    assert "WindowGroupLimit" in _executed(jobs.top_delayed_turnarounds(spark, d))
+    assert "partial_percentile_approx" in _executed(jobs.approx_delay_quantiles(spark, d))
