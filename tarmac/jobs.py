@@ -9,6 +9,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,18 @@ from tarmac.plans.contracts import (
 )
 from tarmac.plans.reports import sorted_report
 from tarmac.plans.workspace import fresh_dir
-from tarmac.sources.export_files import check_files, parse_movement_lines
+from tarmac.sources.export_files import (
+    MIN_HEADER_FIELDS,
+    check_files,
+    parse_movement_lines,
+    rejected_files,
+)
 from tarmac.sources.tables import read_handling_codes, read_movement_log, read_table
 
 
+log = logging.getLogger(__name__)
+
+
 # --------------------------------------------------------------------------- inputs
 
 def movements(spark: SparkSession, data_dir: str, raw_carrier: bool = False) -> DataFrame:
@@ -226,8 +235,24 @@ def monthly_billing_run_by_station(spark: SparkSession, data_dir: str, month: in
 
 # --------------------------------------------------------------------------- export files
 
-def load_movement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_movement_lines(read_table(spark, data_dir, "log_lines"))
+def load_movement_files(spark: SparkSession, data_dir: str,
+                        quarantine_dir: str | None = None) -> DataFrame:
+    """Parsed movements of every accepted export file; rejected files are reported.
+
+    Files whose header is too narrow are left out, logged with their count,
+    and written with their header width to ``quarantine_dir`` when given.
+    """
+    lines = read_table(spark, data_dir, "log_lines")
+    rejected = rejected_files(lines)
+    if quarantine_dir:
+        rejected.write.mode("errorifexists").parquet(quarantine_dir)
+        count = spark.read.parquet(quarantine_dir).count()
+    else:
+        count = rejected.count()
+    if count:
+        log.warning("%d export file(s) rejected for a header narrower than %d fields",
+                    count, MIN_HEADER_FIELDS)
+    return parse_movement_lines(lines)
 
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
