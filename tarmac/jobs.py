@@ -50,7 +50,12 @@ from tarmac.sources.export_files import (
     parse_movement_lines,
     rejected_files,
 )
-from tarmac.sources.tables import read_handling_codes, read_movement_log, read_table
+from tarmac.sources.tables import (
+    collect_rule_rows,
+    read_handling_codes,
+    read_movement_log,
+    read_table,
+)
 
 
 log = logging.getLogger(__name__)
@@ -225,8 +230,8 @@ def monthly_billing_run_by_station(spark: SparkSession, data_dir: str, month: in
                                    out_root: str | None = None) -> DataFrame:
     """The monthly run per handling station, as one job."""
     contracts, schemes, codes = rules(spark, data_dir)
-    stations = [r["station"] for r in read_table(spark, data_dir, "stations")
-                .select("station").distinct().limit(100_000).collect()]
+    stations = [r["station"] for r in collect_rule_rows(
+        read_table(spark, data_dir, "stations").select("station").distinct())]
     out_root = out_root or fresh_dir(spark, "monthly_billing_run_by_station")
     return billing_run.by_station(spark, movements(spark, data_dir, raw_carrier=True), out_root,
                                   sorted(stations), month, contracts=contracts, schemes=schemes,

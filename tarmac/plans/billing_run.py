@@ -69,6 +69,8 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
     contracts = sorted(contracts, key=lambda c: c.run_order)
     fs = FileSystem(spark, out_root)
     fs.mkdirs(out_root)
+    # Month folders read month=01 ... month=12; station folders carry the code.
+    prefix = "month=" if scope == "month" else ""
 
     shared_dir(spark)
     # The master and the shared legs are checkpointed to the session's shared
@@ -99,9 +101,10 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
             counts = {(r["_scope"] or ""): (r["rows"], r["flagged"]) for r in
                       frame.groupBy("_scope").agg(F.count(F.lit(1)).alias("rows"),
                                                   flagged.cast("long").alias("flagged")).collect()}
-            todo = {sc for sc in counts if not is_complete(fs, final_path(out_root, name, sc))}
+            todo = {sc for sc in counts
+                    if not is_complete(fs, final_path(out_root, name, sc, prefix))}
             if todo:
-                write_scoped(spark, frame, out_root, name, order, scopes=todo)
+                write_scoped(spark, frame, out_root, name, order, scopes=todo, prefix=prefix)
             return counts
 
         # The outputs are independent small jobs over the cached legs; running a

@@ -57,8 +57,9 @@ def join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts if p != "")
 
 
-def final_path(root: str, report: str, scope: str) -> str:
-    return join(root, scope, report) if scope else join(root, report)
+def final_path(root: str, report: str, scope: str, prefix: str = "") -> str:
+    """``<root>/<report>``, or ``<root>/<prefix><scope>/<report>`` for a scoped output."""
+    return join(root, f"{prefix}{scope}", report) if scope else join(root, report)
 
 
 def is_complete(fs: FileSystem, path: str) -> bool:
@@ -74,7 +75,7 @@ def set_aside(fs: FileSystem, root: str, path: str) -> None:
 
 
 def write_scoped(spark: SparkSession, df: DataFrame, root: str, report: str,
-                 order: list[Column], scopes: set[str] | None = None) -> None:
+                 order: list[Column], scopes: set[str] | None = None, prefix: str = "") -> None:
     """Write ``df`` (with a text ``_scope`` column) as one final folder per scope.
 
     Rows are range-sorted by scope and ``order``, so each scope's files hold
@@ -93,7 +94,7 @@ def write_scoped(spark: SparkSession, df: DataFrame, root: str, report: str,
             scope = ""
         if scopes is not None and scope not in scopes:
             continue
-        target = final_path(root, report, scope)
+        target = final_path(root, report, scope, prefix)
         if is_complete(fs, target):
             continue
         set_aside(fs, root, target)
