@@ -1,11 +1,14 @@
 """Current-state movements table maintained by merging batches of log rows.
 
 The target holds one row per (id, direction): the version received last,
-ties broken as the latest-leg rule breaks them. Merging is a union of the
-target with the batch followed by the same partially aggregated top-1
-reduction used elsewhere, so re-applying a batch, or applying all batches at
-once, yields the same table. Each merge writes a new numbered version of the
-target; a version counts only once its ``_SUCCESS`` marker exists.
+ties broken as the latest-leg rule breaks them. Because that choice is a
+maximum, merging is associative and idempotent: the table is the
+latest-per-key reduction over a compacted base plus every batch applied
+since. Applying a batch therefore writes only that batch (one numbered
+folder, committed with a ``_SUCCESS`` marker), reading the table reduces
+base and batches with one partially aggregated shuffle, and ``compact``
+folds them into a new base when the batch list grows. Re-applying a batch,
+or applying all batches at once, yields the same table.
 """
 
 from __future__ import annotations
@@ -29,45 +32,68 @@ def upsert_rows(movements: DataFrame) -> DataFrame:
             .select(*MOVEMENT_COLUMNS))
 
 
+def reduce_latest(rows: DataFrame) -> DataFrame:
+    """One row per (id, direction): the last received, ties by the latest-leg rule."""
+    return latest_per_key(rows, ["id", "direction"], MOVEMENT_COLUMNS, order_keys=UPSERT_ORDER)
+
+
 def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The target after merging ``batch`` (normalised movements) into ``current``."""
     rows = upsert_rows(batch)
     if current is not None:
         rows = current.select(*MOVEMENT_COLUMNS).unionByName(rows)
-    return latest_per_key(rows, ["id", "direction"], MOVEMENT_COLUMNS, order_keys=UPSERT_ORDER)
+    return reduce_latest(rows)
 
 
-def _versions(fs: FileSystem, root: str) -> list[int]:
+def _complete(fs: FileSystem, root: str, prefix: str) -> list[int]:
     out = []
     for name in fs.children(root):
-        if name.startswith("v=") and is_complete(fs, join(root, name)):
-            out.append(int(name[2:]))
+        if name.startswith(prefix) and is_complete(fs, join(root, name)):
+            out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
-def current_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete version of the target, or None before the first merge."""
+def _layout(spark: SparkSession, root: str) -> tuple[FileSystem, int | None, list[int]]:
+    """(file system, latest complete base, complete batches applied after it)."""
     fs = FileSystem(spark, root)
-    versions = _versions(fs, root)
-    if not versions:
+    bases = _complete(fs, root, "base=")
+    base = bases[-1] if bases else None
+    batches = [b for b in _complete(fs, root, "batch=") if base is None or b > base]
+    return fs, base, batches
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current target, or None before the first batch."""
+    _, base, batches = _layout(spark, root)
+    paths = ([join(root, f"base={base:08d}")] if base is not None else []) + \
+        [join(root, f"batch={b:08d}") for b in batches]
+    if not paths:
         return None
-    return spark.read.parquet(join(root, f"v={versions[-1]:08d}"))
-
-
-def upsert_batch(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge one batch into the target under ``root`` and return the new version."""
-    fs = FileSystem(spark, root)
-    versions = _versions(fs, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged = merge(current_version(spark, root), batch)
-    target = join(root, f"v={nxt:08d}")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-def upsert_batches(spark: SparkSession, root: str, batches: Iterable[DataFrame]) -> DataFrame:
-    """Merge batches in order; returns the final target."""
-    out = current_version(spark, root)
-    for b in batches:
-        out = upsert_batch(spark, root, b)
-    return out
+    return reduce_latest(spark.read.parquet(*paths).select(*MOVEMENT_COLUMNS))
+
+
+def upsert_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Apply one batch: write its eligible rows, reduced per key, as the next batch folder."""
+    fs, base, batches = _layout(spark, root)
+    last = max([*batches, base or 0, *_complete(fs, root, "batch=")] or [0])
+    reduce_latest(upsert_rows(batch)).write.mode("errorifexists").parquet(
+        join(root, f"batch={last + 1:08d}"))
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold the base and all applied batches into a new base."""
+    fs, base, batches = _layout(spark, root)
+    if not batches:
+        return
+    table = current_table(spark, root)
+    table.write.mode("errorifexists").parquet(join(root, f"base={batches[-1]:08d}"))
+
+
+def upsert_batches(spark: SparkSession, root: str, batches: Iterable[DataFrame],
+                   compact_every: int = 8) -> DataFrame:
+    """Apply batches in order, compacting every ``compact_every`` batches; returns the table."""
+    for i, b in enumerate(batches, start=1):
+        upsert_batch(spark, root, b)
+        if compact_every and i % compact_every == 0:
+            compact(spark, root)
+    return current_table(spark, root)

@@ -129,6 +129,9 @@ def test_upsert_is_idempotent_and_split_independent(spark, data_root, tmp_root):
     whole = upsert.upsert_batches(spark, f"{tmp_root}/b", [norm])
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
     assert whole.groupBy("id", "direction").count().where("count > 1").count() == 0
+    compacted = upsert.upsert_batches(spark, f"{tmp_root}/c", [early, late, late], compact_every=1)
+    assert sorted(map(tuple, compacted.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    assert any(n.startswith("base=") for n in os.listdir(f"{tmp_root}/c"))
 
 
 def test_risk_beats_base_rate_on_later_months(spark, data_root):
