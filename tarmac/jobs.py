@@ -434,3 +434,8 @@ def surcharge_totals_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_departure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.late_departure_risk(billing(spark, data_dir))
+
+
+def carrier_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real delay minutes per carrier and month split into handling, other declared and undeclared."""
+    return aggregates.carrier_delay_attribution(billing(spark, data_dir))

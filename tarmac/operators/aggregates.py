@@ -247,3 +247,27 @@ def surcharge_totals_monthly(movements: DataFrame, contracts, schemes, codes,
                                F.col(measure).alias("rate"))
             parts = part if parts is None else parts.unionByName(part)
     return parts.groupBy("month", "report", "measure", "rate").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def carrier_delay_attribution(billing: DataFrame) -> DataFrame:
+    """Split delayed departures' real minutes by who declared them, per carrier and month.
+
+    Over billing departures with a real delay: ``handling_minutes`` are
+    claimed by handling causes, ``other_declared_minutes`` by the other
+    declared causes, ``undeclared_minutes`` is real delay beyond all declared
+    minutes (never negative), and ``handling_share`` is handling minutes over
+    real minutes (NULL when real minutes are 0).
+    """
+    declared = F.coalesce(number("delay_min_1"), F.lit(0.0)) + F.coalesce(number("delay_min_2"), F.lit(0.0))
+    rows = (billing.where(F.col("real_delay").isNotNull() & F.col("std").isNotNull())
+            .select("carrier", *_ym_keys(), "real_delay", (F.col("h1") + F.col("h2")).alias("h"),
+                    declared.alias("declared")))
+    out = rows.groupBy("carrier", "year", "month").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.sum("real_delay").cast("long").alias("real_minutes"),
+        F.sum("h").cast("double").alias("handling_minutes"),
+        F.sum(F.col("declared") - F.col("h")).cast("double").alias("other_declared_minutes"),
+        F.sum(F.greatest(F.col("real_delay") - F.col("declared"), F.lit(0.0))).cast("double")
+        .alias("undeclared_minutes"))
+    # A group whose delays all round to 0 minutes has no share (NULL).
+    return out.withColumn("handling_share", F.try_divide(F.col("handling_minutes"), F.col("real_minutes")))
