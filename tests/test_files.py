@@ -50,3 +50,22 @@ def test_report_input_requires_columns(spark):
     df = spark.createDataFrame([("R1", "D")], "id string, direction string")
     with pytest.raises(KeyError):
         report_input(df)
+
+
+def test_rejected_files_are_quarantined(spark, data_root, tmp_root):
+    from tarmac import jobs
+    d = f"{data_root}/sf0.01"
+    rows = jobs.load_movement_files(spark, d, quarantine_dir=f"{tmp_root}/rejected")
+    rejected = spark.read.parquet(f"{tmp_root}/rejected").collect()
+    checks = {r["file_name"]: r for r in jobs.file_header_check(spark, d).collect()}
+    assert {r["file_name"] for r in rejected} == {f for f, r in checks.items() if not r["accepted"]}
+    assert all(r["header_fields"] < 64 for r in rejected)
+    kept = {r["file_name"] for r in rows.select("file_name").distinct().collect()}
+    assert not kept & {r["file_name"] for r in rejected}
+
+
+def test_command_line_runs_a_report(spark, data_root, tmp_root):
+    from tarmac.__main__ import main
+    out = f"{tmp_root}/delta"
+    assert main(["report", "report_delta", "--data", f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).columns[-2:] == ["surcharge", "flagged"]
