@@ -106,3 +106,17 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
     assert "partial_max" in _executed(jobs.turnaround_pairs(spark, d))
     assert "WindowGroupLimit" in _executed(jobs.top_delayed_turnarounds(spark, d))
     assert "partial_percentile_approx" in _executed(jobs.approx_delay_quantiles(spark, d))
+
+
+def test_reports_accept_a_master_without_optional_columns(spark):
+    from tarmac.plans.reports import REQUIRED_COLUMNS
+    rows = [leg("R1", "A", "UA", "03/02/2025", "08:00", atd="03/02/2025 06:00:00"),
+            leg("R1", "D", "UA", "03/02/2025", "10:00", atd="03/02/2025 13:30:00", code1="31", min1="30")]
+    master = monthly_movements(normalize_movements(log(spark, rows), raw_carrier=True), 2)
+    slim = master.select(*REQUIRED_COLUMNS)
+    full = sorted_report(contract_by_report("Delays_UNITED"), master).collect()
+    lean = sorted_report(contract_by_report("Delays_UNITED"), slim).collect()
+    assert full == lean
+    r = full[0]
+    assert (r["early_min"], r["real_delay"], r["net_delay"], r["turn_rate_in"], r["turn_rate_out"]) == \
+        (120, 210, 180, "15%", "25%")
