@@ -42,7 +42,7 @@ from tarmac.plans.contracts import (
     late_departures_contract,
     load_contracts,
 )
-from tarmac.plans.reports import sorted_report
+from tarmac.plans.reports import report_master, sorted_report
 from tarmac.plans.workspace import fresh_dir
 from tarmac.sources.export_files import (
     MIN_HEADER_FIELDS,
@@ -151,7 +151,8 @@ def departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, data_dir: str, contract, month: int) -> DataFrame:
     _, schemes, codes = rules(spark, data_dir)
-    return sorted_report(contract, master(spark, data_dir, month), schemes=schemes, codes=codes)
+    rows = report_master(movements(spark, data_dir, raw_carrier=True), contract, check_month(month))
+    return sorted_report(contract, rows, schemes=schemes, codes=codes)
 
 
 def report_delta(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:

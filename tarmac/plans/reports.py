@@ -185,3 +185,20 @@ def report_order(contract: CarrierContract) -> list[Column]:
 def sorted_report(contract: CarrierContract, master: DataFrame, **kw) -> DataFrame:
     """One contract's report from a master table, in presentation order."""
     return build_report(contract, report_input(master), **kw).orderBy(*report_order(contract))
+
+
+def report_master(movements: DataFrame, contract: CarrierContract, month: int) -> DataFrame:
+    """The part of the month's master table that one contract's report can use.
+
+    Inner, departure-driven and unpaired reports only ever use the carrier's
+    departures of the month and the arrivals linked to them, so the carrier
+    filter is applied before the arrival lookup; arrival-driven reports need
+    the whole master (their departure leg may be of any carrier).
+    """
+    from tarmac.operators.month import monthly_movements
+
+    if contract.pairing == "from_arrival":
+        return monthly_movements(movements, month)
+    mine = movements.where(code_key("carrier").isin(*contract.aliases)
+                           | (F.col("direction") == F.lit("A")))
+    return monthly_movements(mine, month)
