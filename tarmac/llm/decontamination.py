@@ -1,6 +1,6 @@
 """Finds benchmark items inside documents, whole or slightly changed.
 
-Items and documents are cut into windows whose lengths follow the items'.
+Items and documents are cut into windows whose lengths follow the items' sizes.
 Each window has a 64-bit SimHash of its words. Two fingerprints that differ in
 at most ``RADIUS`` bits agree on at least one of ``RADIUS + 1`` blocks, so
 looking up each block finds every pair within the radius; these candidates are
@@ -25,7 +25,7 @@ from tarmac.llm.words import shingle_hashes, utf8, word_hashes
 
 RADIUS = 3
 BLOCK_BITS = 16
-#: Documents are fingerprinted at every ``STRIDE``-th word, items at ``STRIDE`` offsets, so one pair always lines up.
+#: Documents are fingerprinted at every ``STRIDE``-th word, items at every word, so one pair always lines up.
 STRIDE = 4
 #: Words of a document that are fingerprinted at once; bounds the memory that a very long text takes.
 CHUNK = 1 << 16
@@ -34,11 +34,18 @@ ITEMS_PER_PASS = 20_000
 
 
 def window_length(words: int) -> tuple[int, int]:
-    """(length, stride) of the windows for an item: at most a quarter shorter than it, one of a few lengths."""
+    """(length, stride) of the windows for an item; few lengths serve all items.
+
+    With five-word shingles and a similarity of 0.8, a passage of under 49 words
+    can only differ from its item near the ends, by a ninth, and a longer one
+    keeps a run of 24 words. A window that is ``STRIDE - 1`` shorter than such a
+    run is found unchanged, wherever the document's windows start.
+    """
     if words < 2 * STRIDE:
         return words, 1
-    length = STRIDE + 1
-    while length * 5 // 4 <= words - STRIDE + 1:
+    longest = min(words - (words - 4) // 9, 24) - STRIDE + 1
+    length = STRIDE
+    while max(length + 1, length * 5 // 4) <= longest:
         length = max(length + 1, length * 5 // 4)
     return length, STRIDE
 
@@ -73,9 +80,8 @@ class BenchmarkIndex:
         windows: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         for i, (_, words) in enumerate(self.items):
             length, stride = window_length(len(words))
-            for offset in range(min(stride, len(words) - length + 1)):
-                mark = int(fingerprints(words[offset:offset + length], length, 1)[0])
-                windows.setdefault((length, stride), []).append((mark, i, offset))
+            marks = fingerprints(words, length, 1).tolist()
+            windows.setdefault((length, stride), []).extend((mark, i, offset) for offset, mark in enumerate(marks))
         self.rungs = []
         for (length, stride), entries in sorted(windows.items()):
             marks = np.array([e[0] for e in entries], np.uint64)

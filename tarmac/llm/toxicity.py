@@ -45,7 +45,8 @@ SECOND_PERSON = frozenset(
 DISGUISES = str.maketrans("013457@$!", "oieastasi", "*.-_|")
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[\d@$!*.|_-]+[^\W\d_]+)+")
+#: Starts only where letters start, so that a very long word is read once.
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[\d@$!*.|_-]++[^\W\d_]++)+")
 
 
 def _pieces(text: str) -> Iterator[str]:
