@@ -32,6 +32,8 @@ COUNTER_BITS = 21
 _PARTS = 64
 #: Most prefix tokens that a pair can be asked to share.
 MOST_SHARED = 8
+#: Other documents that are expected to share even a token that looks unique.
+CHANCE = 0.1
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -77,7 +79,7 @@ def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFr
     """Per document: set size, digest of the set, prefix tokens, and how many a similar document shares of them."""
     levels = _frequency_levels(docs, shingle_words)
     noise = 2.0 ** (float(np.median(levels)) / 4)  # what unrelated shingles add to a counter
-    others = np.maximum(0, 2.0 ** (np.arange(128) / 4) - noise)
+    others = np.maximum(CHANCE, 2.0 ** (np.arange(128) / 4) - noise)
     shared = docs.sparkSession.sparkContext.broadcast(levels)
     mask = np.uint64((1 << COUNTER_BITS) - 1)
 
@@ -154,7 +156,7 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
 
     stars = (shared.where("node <> leader").groupBy(F.col("node").alias("a"), F.col("leader").alias("b"))
              .agg(F.count("*").alias("shared"), F.first("need").alias("need"))
-             .where(F.col("shared") >= F.least("need", F.lit(3))).select("a", "b"))
+             .where("shared >= need").select("a", "b"))
     near = stored(_verified(stars, docs, shingle_words, min_percent), "links")
     groups = stored(connected_components(near), "groups")
 
