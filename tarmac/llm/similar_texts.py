@@ -32,6 +32,9 @@ COUNTER_BITS = 21
 _PARTS = 64
 #: Most prefix tokens that a pair can be asked to share.
 MOST_SHARED = 8
+#: Times that large groups are joined up through one leader per shared token before pairs are formed.
+LEADER_ROUNDS = 3
+_NO_BITS = bytes(1 << 20)
 #: Other documents that are expected to share even a token that looks unique.
 CHANCE = 0.1
 
@@ -117,16 +120,28 @@ def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFr
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    """The pairs (a, b) whose whole shingle sets are similar enough.
+
+    Texts don't move: a table of bits, of one size for any corpus, tells the
+    tasks which documents are in a pair; the few that it lets in by chance
+    drop out in the join.
+    """
+    wanted = F.pmod(F.xxhash64("doc_id"), F.lit(8 * len(_NO_BITS))).alias("slot")
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(wanted)
+    bits = bytearray(_NO_BITS)
+    for block, part in (slots.groupBy(F.bitmap_bucket_number(F.col("slot") + 1).alias("block"))
+                        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1))).collect()):
+        bits[(block - 1) * len(part):block * len(part)] = part
+    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(shared.value[batch.column("slot").to_numpy()]))
             tokens = [shingle_set(text or b"", shingle_words).view(np.int64) for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.list_(pa.int64()))],
                                              ["node", "tokens"])
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = stored(docs.join(nodes, "doc_id", "left_semi").select("doc_id", "text")
-                   .mapInArrow(sets, "node long, tokens array<long>"), "shingle-sets")
+    found = stored(docs.select("doc_id", "text", wanted).mapInArrow(sets, "node long, tokens array<long>"), "shingle-sets")
     both = (pairs.join(found.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
             .select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"),
@@ -151,18 +166,25 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
                .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
                     F.first("need").alias("need"), F.first("prefix").alias("prefix")))
     postings = classes.where("node is not null").select("node", "n", "need", F.explode("prefix").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("len"), F.min("node").alias("leader")).where("len > 1")
-    shared = stored(postings.join(lists.drop("len"), "token"), "shared-tokens")
-
-    stars = (shared.where("node <> leader").groupBy(F.col("node").alias("a"), F.col("leader").alias("b"))
-             .agg(F.count("*").alias("shared"), F.first("need").alias("need"))
-             .where("shared >= need").select("a", "b"))
-    near = stored(_verified(stars, docs, shingle_words, min_percent), "links")
-    groups = stored(connected_components(near), "groups")
+    lists = postings.groupBy("token").agg(F.count("*").alias("len")).where("len > 1")
+    shared = stored(postings.join(lists.select("token"), "token"), "shared-tokens")
+
+    grouped = shared.withColumn("group", F.col("node"))
+    links = None
+    for turn in range(LEADER_ROUNDS):
+        # Another order each time, so a leader with few links of its own does no harm.
+        order = F.xxhash64("node", F.lit(turn))
+        leaders = grouped.groupBy("token").agg(F.min_by("node", order).alias("leader"), F.min_by("group", order).alias("led"))
+        stars = (grouped.join(leaders, "token").where("group <> led")
+                 .groupBy(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+                 .agg(F.count("*").alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b"))
+        near = stored(_verified(stored(stars, "pairs"), docs, shingle_words, min_percent), "links")
+        links = near if links is None else links.union(near)
+        groups = stored(connected_components(links), "groups")
+        grouped = (shared.join(groups, "node", "left")
+                   .select("token", "node", "n", "need", F.coalesce("component", "node").alias("group")))
 
     # Tokens that link different groups. The largest group of a list is never paired with itself.
-    grouped = (shared.join(groups, "node", "left")
-               .select("token", "node", "n", "need", F.coalesce("component", "node").alias("group")))
     parts = grouped.groupBy("token", "group").agg(F.count("*").alias("len"))
     mixed = (parts.groupBy("token").agg(F.max(F.struct("len", "group")).alias("top"), F.count("*").alias("groups"))
              .where("groups > 1").select("token", F.col("top.group").alias("main")))
@@ -174,7 +196,7 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
              .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
              .where("shared >= need").select("a", "b"))
     rest = stored(_verified(stored(pairs, "pairs"), docs, shingle_words, min_percent), "links")
-    linked = connected_components(near.union(rest))
+    linked = connected_components(links.union(rest))
     ids = classes.select("digest", "node").join(linked, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
     return signed.join(ids, "digest", "left").select(
