@@ -98,8 +98,3 @@ def normalize_flight_type(c: Column | str) -> Column:
 def is_listed(c: Column | str, mapping: dict[str, str]) -> Column:
     """True when the trimmed, upper-cased value is a source spelling of ``mapping``."""
     return F.coalesce(code_key(c).isin(*mapping.keys()), F.lit(False))
-
-
-def is_blank(c: Column | str) -> Column:
-    """True for NULL or a value made only of white space."""
-    return F.coalesce(~_col(c).rlike(r"(?U)\S"), F.lit(True))

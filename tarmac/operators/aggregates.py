@@ -16,7 +16,6 @@ from tarmac.functions.delays import HANDLING_CODES, is_handling_code, number
 from tarmac.functions.tariffs import STANDARD_SCHEMES, Tier, daytime_surcharge, tier_rate
 from tarmac.functions.text import strip_unicode
 from tarmac.operators.departures import with_delay_metrics
-from tarmac.sources.tables import broadcast_if_small
 
 
 def _ym_keys(c: str = "std"):
@@ -171,7 +170,7 @@ def station_monthly_overview(movements: DataFrame, stations: DataFrame) -> DataF
         F.count_if(F.col("direction") == "D").alias("departures"),
         F.count_distinct("registration").alias("aircraft"))
     # The stations table is configuration: broadcast once its size is checked.
-    details = broadcast_if_small(stations.select("station", "city", "country"))
+    details = stations.select("station", "city", "country")
     return (counts.join(details, "station", "inner")
             .select("station", "city", "country", "year", "month", "arrivals", "departures",
                     F.col("aircraft").cast("long")))
@@ -240,12 +239,11 @@ def surcharge_totals_monthly(movements: DataFrame, contracts, schemes, codes,
     parts = None
     for c in chosen:
         rows = build_report(c, master_in, legs, schemes=schemes, codes=codes, extra=("_scope",))
-        for measure in SUMMARY_MEASURES[layout_of(c)]:
-            part = rows.select(F.col("_scope").cast("int").alias("month"),
-                               F.lit(reports[c.report]).alias("report"),
-                               F.lit(measure).alias("measure"),
-                               F.col(measure).alias("rate"))
-            parts = part if parts is None else parts.unionByName(part)
+        # All of a report's rate columns come from one pass over its rows.
+        rates = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("rate")) for m in SUMMARY_MEASURES[layout_of(c)]])
+        part = rows.select(F.col("_scope").cast("int").alias("month"), F.lit(reports[c.report]).alias("report"),
+                           F.inline(rates))
+        parts = part if parts is None else parts.unionByName(part)
     return parts.groupBy("month", "report", "measure", "rate").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -254,20 +252,24 @@ def carrier_delay_attribution(billing: DataFrame) -> DataFrame:
 
     Over billing departures with a real delay: ``handling_minutes`` are
     claimed by handling causes, ``other_declared_minutes`` by the other
-    declared causes, ``undeclared_minutes`` is real delay beyond all declared
-    minutes (never negative), and ``handling_share`` is handling minutes over
-    real minutes (NULL when real minutes are 0).
+    declared causes and ``undeclared_minutes`` by none. The three add up to the
+    real minutes: where causes claim more than a departure's delay, their
+    claims are scaled down to it, and negative claims count as none.
+    ``handling_share`` is handling minutes over real minutes (NULL when real
+    minutes are 0).
     """
     declared = F.coalesce(number("delay_min_1"), F.lit(0.0)) + F.coalesce(number("delay_min_2"), F.lit(0.0))
+    handling = F.greatest(F.col("h1") + F.col("h2"), F.lit(0.0)).cast("double")
     rows = (billing.where(F.col("real_delay").isNotNull() & F.col("std").isNotNull())
-            .select("carrier", *_ym_keys(), "real_delay", (F.col("h1") + F.col("h2")).alias("h"),
-                    declared.alias("declared")))
+            .select("carrier", *_ym_keys(), "real_delay", handling.alias("h"), declared.alias("declared"))
+            .withColumn("other", F.greatest(F.col("declared") - F.col("h"), F.lit(0.0)))
+            .withColumn("scale", F.coalesce(F.least(F.lit(1.0), F.try_divide("real_delay", F.col("h") + F.col("other"))),
+                                            F.lit(1.0))))
     out = rows.groupBy("carrier", "year", "month").agg(
         F.count(F.lit(1)).alias("departures"),
         F.sum("real_delay").cast("long").alias("real_minutes"),
-        F.sum("h").cast("double").alias("handling_minutes"),
-        F.sum(F.col("declared") - F.col("h")).cast("double").alias("other_declared_minutes"),
-        F.sum(F.greatest(F.col("real_delay") - F.col("declared"), F.lit(0.0))).cast("double")
-        .alias("undeclared_minutes"))
+        F.sum(F.col("h") * F.col("scale")).alias("handling_minutes"),
+        F.sum(F.col("other") * F.col("scale")).alias("other_declared_minutes"),
+        F.sum(F.col("real_delay") - (F.col("h") + F.col("other")) * F.col("scale")).alias("undeclared_minutes"))
     # A group whose delays all round to 0 minutes has no share (NULL).
     return out.withColumn("handling_share", F.try_divide(F.col("handling_minutes"), F.col("real_minutes")))

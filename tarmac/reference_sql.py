@@ -666,14 +666,17 @@ REFERENCE_SQL.update({
 })
 
 CARRIER_DELAY_ATTRIBUTION_SQL = BILLING + f""",
-r AS (
+d AS (
   SELECT carrier, CAST(year(std) AS INTEGER) AS year, CAST(month(std) AS INTEGER) AS month, real_delay,
-         h1 + h2 AS h, coalesce({_num('delay_min_1')}, 0) + coalesce({_num('delay_min_2')}, 0) AS declared
-  FROM billing WHERE real_delay IS NOT NULL AND std IS NOT NULL)
+         greatest(h1 + h2, 0) AS h, coalesce({_num('delay_min_1')}, 0) + coalesce({_num('delay_min_2')}, 0) AS declared
+  FROM billing WHERE real_delay IS NOT NULL AND std IS NOT NULL),
+r AS (
+  SELECT *, greatest(declared - h, 0) AS o,
+         CASE WHEN greatest(declared, h) > real_delay THEN real_delay / greatest(declared, h) ELSE 1 END AS scale FROM d)
 SELECT carrier, year, month, count(*) AS departures, CAST(sum(real_delay) AS BIGINT) AS real_minutes,
-       CAST(sum(h) AS DOUBLE) AS handling_minutes, CAST(sum(declared - h) AS DOUBLE) AS other_declared_minutes,
-       CAST(sum(greatest(real_delay - declared, 0)) AS DOUBLE) AS undeclared_minutes,
-       CASE WHEN sum(real_delay) = 0 THEN NULL ELSE sum(h) / sum(real_delay) END AS handling_share
+       CAST(sum(h * scale) AS DOUBLE) AS handling_minutes, CAST(sum(o * scale) AS DOUBLE) AS other_declared_minutes,
+       CAST(sum(real_delay - (h + o) * scale) AS DOUBLE) AS undeclared_minutes,
+       CASE WHEN sum(real_delay) = 0 THEN NULL ELSE sum(h * scale) / sum(real_delay) END AS handling_share
 FROM r GROUP BY 1, 2, 3"""
 
 REFERENCE_SQL["carrier_delay_attribution"] = CARRIER_DELAY_ATTRIBUTION_SQL

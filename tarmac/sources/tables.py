@@ -2,8 +2,7 @@
 
 Tables are Parquet, one folder or file per table under a data directory. The
 rule tables (``delay_codes``, ``carrier_rules``, ``tariff_tiers``,
-``stations``) are fixed-size configuration; they are read with a size guard
-before anything is built from them on the driver.
+``stations``) are fixed-size configuration.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rule tables are configuration, not data; refuse to collect anything larger.
-MAX_RULE_ROWS = 10_000
-
 MOVEMENT_LOG_COLUMNS = (
     "id", "direction", "transport", "flight_type", "registration", "model", "mtow",
     "seats", "stand", "carrier", "flight_no", "origin", "destination", "sched_date",
@@ -37,52 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(spark, read_table(spark, data_dir, "movement_log"))
-
-
-# Inputs below this size may be re-spread over all cores before heavy parsing.
-SMALL_INPUT_BYTES = 256 << 20
-
-
-def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files behind a file-based DataFrame."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores when its scan yields too few tasks.
-
-    A file with a single row group is scanned by one task, which would then
-    parse every row alone. Large inputs are split by the scan itself and are
-    returned untouched, so no shuffle is added at scale.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if input_bytes(spark, df) > SMALL_INPUT_BYTES:
-        return df
-    return df.repartition(cores)
+    return read_table(spark, data_dir, "movement_log")
 
 
 def collect_rule_rows(df: DataFrame) -> list:
-    """Collect a configuration table after checking that it is small."""
-    rows = df.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError("rule table is larger than a configuration table may be")
-    return rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_RULE_ROWS) -> DataFrame:
-    """Mark a configuration table for broadcast after checking its size; otherwise leave it."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """The rows of a fixed configuration table."""
+    return df.collect()
 
 
 def handling_codes(delay_codes: DataFrame) -> tuple[int, ...]:

@@ -152,3 +152,8 @@ def test_text_cleaning(spark):
                   normalize_transport("v")) == ["FREIGHTER", "PASSENGERS", "ALTRO"]
     assert values(spark, [("Ferry",), ("FERRY / POSIZIONAMENTO",), (" linea ",), ("CHARTER",), (None,)],
                   schema, normalize_flight_type("v")) == ["FERRY", "FERRY", "SCHEDULE", "CHARTER", None]
+
+
+def test_time_with_a_line_break_is_unreadable(spark):
+    rows = spark.createDataFrame([("03/02/2025", "10:00\n"), ("03/02/2025", "10:00")], "d string, t string")
+    assert [r[0] is None for r in rows.select(scheduled_time("d", "t")).collect()] == [True, False]

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from tarmac import jobs
 from tarmac.operators.legs import arrivals_with_departures, latest_leg_per_id, turnaround_pairs
 from tarmac.operators.month import linked_arrivals, month_departures, monthly_movements
 from tarmac.operators.normalize import normalize_movements
@@ -120,3 +121,11 @@ def test_reports_accept_a_master_without_optional_columns(spark):
     r = full[0]
     assert (r["early_min"], r["real_delay"], r["net_delay"], r["turn_rate_in"], r["turn_rate_out"]) == \
         (120, 210, 180, "15%", "25%")
+
+
+def test_delay_attribution_adds_up(spark, data_root):
+    rows = jobs.carrier_delay_attribution(spark, f"{data_root}/sf0.001").collect()
+    for r in rows:
+        parts = r["handling_minutes"] + r["other_declared_minutes"] + r["undeclared_minutes"]
+        assert abs(parts - r["real_minutes"]) < 1e-6 and min(r["handling_minutes"], r["undeclared_minutes"]) > -1e-6
+    assert rows
