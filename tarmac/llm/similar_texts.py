@@ -5,7 +5,7 @@ documents that are similar enough must share tokens within a short prefix of
 that order, and sharing ``k`` of them is certain once both prefixes are
 ``k - 1`` tokens longer. Each document picks the prefix length whose expected
 candidate cost is lowest; a pair is compared only if it shares as many prefix
-tokens as the shorter extension of the two promises.
+tokens as the lengths of its prefixes and sets promise.
 
 Only connections matter, not all pairs, so large groups of near copies are
 joined up first through one leader per shared token, and later steps compare
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,8 +32,6 @@ COUNTER_BITS = 21
 _PARTS = 64
 #: Most prefix tokens that a pair can be asked to share.
 MOST_SHARED = 8
-#: Times that large groups are joined up through one leader per shared token before pairs are formed.
-LEADER_ROUNDS = 3
 _NO_BITS = bytes(1 << 20)
 #: Other documents that are expected to share even a token that looks unique.
 CHANCE = 0.1
@@ -79,14 +77,14 @@ def _frequency_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Per document: set size, digest of the set, prefix tokens, and how many a similar document shares of them."""
+    """Per document: set size, digest of the set, and prefix tokens."""
     levels = _frequency_levels(docs, shingle_words)
     noise = 2.0 ** (float(np.median(levels)) / 4)  # what unrelated shingles add to a counter
     others = np.maximum(CHANCE, 2.0 ** (np.arange(128) / 4) - noise)
     shared = docs.sparkSession.sparkContext.broadcast(levels)
     mask = np.uint64((1 << COUNTER_BITS) - 1)
 
-    def prefix(tokens: np.ndarray) -> tuple[np.ndarray, int]:
+    def prefix(tokens: np.ndarray) -> np.ndarray:
         n = len(tokens)
         overlap = -(-min_percent * n // 100)
         most = min(MOST_SHARED, overlap)
@@ -98,25 +96,23 @@ def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFr
         # Scanning the lists, and comparing whole sets for those that share enough tokens.
         cost = expected + n * expected / np.arange(1, most + 1)
         need = int(np.argmin(cost)) + 1
-        return keys[:first + need - 1].view(np.int64), need
+        return keys[:first + need - 1].view(np.int64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, needs, prefixes = [], [], [], []
+            sizes, digests, prefixes = [], [], []
             for text in utf8(batch.column("text")):
                 tokens = shingle_set(text or b"", shingle_words)
                 sizes.append(len(tokens))
-                keys, need = prefix(tokens) if len(tokens) else (tokens.view(np.int64), 0)
                 digests.append(xxh3_128_digest(tokens.tobytes()) if len(tokens) else None)
-                needs.append(need)
-                prefixes.append(keys)
+                prefixes.append(prefix(tokens) if len(tokens) else tokens.view(np.int64))
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(needs, pa.int32()), tokens], ["doc_id", "n_shingles", "digest", "need", "prefix"])
+                 tokens], ["doc_id", "n_shingles", "digest", "prefix"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, need int, prefix array<long>")
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -163,38 +159,44 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signatures(docs, shingle_words, min_percent), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
-                    F.first("need").alias("need"), F.first("prefix").alias("prefix")))
-    postings = classes.where("node is not null").select("node", "n", "need", F.explode("prefix").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("len")).where("len > 1")
+               .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
+    postings = classes.where("node is not null").select(
+        "node", "n", F.size("prefix").alias("len"), F.posexplode("prefix").alias("pos", "token"))
+    lists = postings.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
     shared = stored(postings.join(lists.select("token"), "token"), "shared-tokens")
-
-    grouped = shared.withColumn("group", F.col("node"))
-    links = None
-    for turn in range(LEADER_ROUNDS):
-        # Another order each time, so a leader with few links of its own does no harm.
-        order = F.xxhash64("node", F.lit(turn))
-        leaders = grouped.groupBy("token").agg(F.min_by("node", order).alias("leader"), F.min_by("group", order).alias("led"))
-        stars = (grouped.join(leaders, "token").where("group <> led")
-                 .groupBy(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-                 .agg(F.count("*").alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b"))
-        near = stored(_verified(stored(stars, "pairs"), docs, shingle_words, min_percent), "links")
-        links = near if links is None else links.union(near)
-        groups = stored(connected_components(links), "groups")
-        grouped = (shared.join(groups, "node", "left")
-                   .select("token", "node", "n", "need", F.coalesce("component", "node").alias("group")))
+    # Two texts that share a prefix token have no more in common than the tokens from there on, and
+    # those before it that are in any other prefix too.
+    before = F.row_number().over(Window.partitionBy("node").orderBy("pos")) - 1
+    shared = shared.select("token", "node", "n", "len", before.alias("before"), (F.col("n") - F.col("pos")).alias("rest"))
+    shared = stored(shared.where(f"100 * (before + rest) >= {min_percent} * n"), "open-texts")
+    overlap = f"ceil({min_percent} * (a.n + b.n) / {100 + min_percent})"
+    possible = F.expr(f"{overlap} <= least(a.before, b.before) + least(a.rest, b.rest)")
+    # Of the two prefixes, the one that ends first in the global order lacks no shared token up to its end.
+    promised = F.expr(f"{overlap} - greatest(a.n - a.len, b.n - b.len)").alias("need")
+
+    def enough(pairs: DataFrame) -> DataFrame:
+        return (pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"), promised)
+                .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need"))
+                .where("shared >= need").select("a", "b"))
+
+    # The leader is the text with the fewest words of its own, which most copies resemble.
+    order = F.struct(F.expr("before + rest - n"), F.xxhash64("node"))
+    leaders = shared.groupBy("token").agg(F.max_by(F.struct("node", "n", "len", "before", "rest"), order).alias("b"))
+    stars = shared.alias("a").join(leaders.select("token", "b.*").alias("b"), "token").where("a.node <> b.node")
+    stars = stored(enough(stars.where(possible)), "pairs")
+    links = stored(_verified(stars, docs, shingle_words, min_percent), "links")
+    groups = stored(connected_components(links), "groups")
+    grouped = (shared.join(groups, "node", "left")
+               .select("token", "node", "n", "len", "before", "rest", F.coalesce("component", "node").alias("group")))
 
     # Tokens that link different groups. The largest group of a list is never paired with itself.
-    parts = grouped.groupBy("token", "group").agg(F.count("*").alias("len"))
-    mixed = (parts.groupBy("token").agg(F.max(F.struct("len", "group")).alias("top"), F.count("*").alias("groups"))
+    parts = grouped.groupBy("token", "group").agg(F.count("*").alias("docs"))
+    mixed = (parts.groupBy("token").agg(F.max(F.struct("docs", "group")).alias("top"), F.count("*").alias("groups"))
              .where("groups > 1").select("token", F.col("top.group").alias("main")))
     open_ = stored(grouped.join(mixed, "token"), "open-tokens")
     a, b = open_.where("group <> main").alias("a"), open_.alias("b")
-    pairs = (a.join(b, F.expr(f"""a.token = b.token and a.group <> b.group and (b.group = b.main or a.node < b.node)
-                                  and 100 * least(a.n, b.n) >= {min_percent} * greatest(a.n, b.n)"""))
-             .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
-             .where("shared >= need").select("a", "b"))
+    different = F.expr("a.token = b.token and a.group <> b.group and (b.group = b.main or a.node < b.node)")
+    pairs = enough(a.join(b, different & possible))
     rest = stored(_verified(stored(pairs, "pairs"), docs, shingle_words, min_percent), "links")
     linked = connected_components(links.union(rest))
     ids = classes.select("digest", "node").join(linked, "node", "left").select(
