@@ -5,7 +5,8 @@ the month (per scope, when run for every station or every month at once),
 reduces all legs the reports need in one aggregation, and writes each output
 through the staged sink. Outputs are committed one by one, so outputs written
 before a failure stay; a rerun over the same output root keeps every output
-that finished and redoes the rest.
+that finished and redoes the rest. The root notes the month and rules that each
+output was made with, and a run with others is refused.
 
 Scopes let one Spark job stand for many runs: ``scope="station"`` runs the
 month separately per handling station (legs never pair across stations) and
@@ -28,7 +29,7 @@ from tarmac.functions.tariffs import STANDARD_SCHEMES, Tier
 from tarmac.operators.month import check_month, master_order, scoped_master
 from tarmac.plans.contracts import MASTER_OUTPUT, STANDARD_CONTRACTS, CarrierContract
 from tarmac.plans.reports import build_report, flag_columns, report_input, report_legs, report_order
-from tarmac.plans.sink import FileSystem, final_path, is_complete, write_scoped
+from tarmac.plans.sink import FileSystem, claim_output, final_path, is_complete, set_aside, write_scoped
 from tarmac.plans.workspace import shared_dir
 
 MANIFEST_FIELDS = [
@@ -69,6 +70,12 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
     contracts = sorted(contracts, key=lambda c: c.run_order)
     fs = FileSystem(spark, out_root)
     fs.mkdirs(out_root)
+    # Month folders are independent, so a later run may add other months.
+    when = {"scope": scope, "months": None if scope == "month" else months}
+    claim_output(fs, out_root, MASTER_OUTPUT, repr(when))
+    for c in contracts:
+        scheme = schemes.get(c.tier_scheme)
+        claim_output(fs, out_root, c.report, repr(when | {"contract": c, "tiers": scheme, "codes": sorted(codes)}))
     # Month folders read month=01 ... month=12; station folders carry the code.
     prefix = "month=" if scope == "month" else ""
 
@@ -103,6 +110,10 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
                                                   flagged.cast("long").alias("flagged")).collect()}
             todo = {sc for sc in counts
                     if not is_complete(fs, final_path(out_root, name, sc, prefix))}
+            for empty in set(scope_values) - set(counts):
+                path = final_path(out_root, name, empty, prefix)
+                if not is_complete(fs, path):
+                    set_aside(fs, out_root, path)
             if todo:
                 write_scoped(spark, frame, out_root, name, order, scopes=todo, prefix=prefix)
             return counts

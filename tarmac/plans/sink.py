@@ -47,6 +47,18 @@ class FileSystem:
     def touch(self, p: str) -> None:
         self._fs.create(self._Path(p), True).close()
 
+    def write_text(self, p: str, text: str) -> None:
+        out = self._fs.create(self._Path(p), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs.open(self._Path(p))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -74,6 +86,18 @@ def set_aside(fs: FileSystem, root: str, path: str) -> None:
         fs.rename(path, join(aside, f"{uuid.uuid4().hex}-{path.rstrip('/').split('/')[-1]}"))
 
 
+def claim_output(fs: FileSystem, root: str, report: str, run: str) -> None:
+    """Note in ``root`` which run ``report`` belongs to; raise ``ValueError`` if it belongs to another."""
+    note = join(root, "_runs", f"{report}.txt")
+    if not fs.exists(note):
+        draft = join(root, "_runs", f"{report}-{uuid.uuid4().hex}.draft")
+        fs.write_text(draft, run)
+        fs.rename(draft, note)
+    found = fs.read_text(note)
+    if found != run:
+        raise ValueError(f"{root} holds {report} of another run; choose another folder.\nThere: {found}\nHere: {run}")
+
+
 def write_scoped(spark: SparkSession, df: DataFrame, root: str, report: str,
                  order: list[Column], scopes: set[str] | None = None, prefix: str = "") -> None:
     """Write ``df`` (with a text ``_scope`` column) as one final folder per scope.

@@ -90,6 +90,11 @@ def header_widths(lines: DataFrame) -> DataFrame:
             .groupBy("file_name").agg(F.max("nfields").alias("header_fields")))
 
 
+def header_fields_needed(positions=FIELD_POSITIONS) -> int:
+    """Fields that a header must have for all ``positions`` to exist."""
+    return max((p for _, p in positions), default=-1) + 1
+
+
 def check_files(lines: DataFrame) -> DataFrame:
     """Per-file validation: header width, acceptance, data/short/long line counts."""
     split = _split_lines(lines)
@@ -124,19 +129,19 @@ def rejected_files(lines: DataFrame) -> DataFrame:
             .select("file_name", "header_fields"))
 
 
-def parse_movement_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of accepted files as the 21 named text columns.
+def parse_movement_lines(lines: DataFrame, positions=FIELD_POSITIONS) -> DataFrame:
+    """Data lines of accepted files as named text columns, by default the 21 standard ones.
 
     Lines of rejected files are left out; use :func:`rejected_files` to report
-    them. Output: ``file_name``, ``line_no`` and the raw movement columns.
+    them. Output: ``file_name``, ``line_no`` and a column for each of ``positions``.
     """
-    accepted = header_widths(lines).where(F.col("header_fields") >= MIN_HEADER_FIELDS)
+    accepted = header_widths(lines).where(F.col("header_fields") >= header_fields_needed(positions))
     body = _body(F.col("line"))
     data = (lines.where((F.col("line_no") > 1) & (body != ""))
             .join(accepted.select("file_name"), "file_name", "left_semi")
             .select("file_name", "line_no", F.split(body, "\t", -1).alias("fields")))
     cols = [F.col("file_name"), F.col("line_no").cast("long").alias("line_no")]
-    for name, pos in FIELD_POSITIONS:
+    for name, pos in positions:
         raw = F.try_element_at(F.col("fields"), F.lit(pos + 1))
         cols.append(missing_to_null(_unquote(raw)).alias(name))
     return data.select(*cols)
@@ -152,12 +157,12 @@ def read_movement_files(spark: SparkSession, path: str, positions=FIELD_POSITION
     """
     names = list(names) if names is not None else [n for n, _ in positions]
     validate_names(names, positions)
+    positions = [(name, pos) for name, (_, pos) in zip(names, positions)]
+    if any(pos < 0 for _, pos in positions):
+        raise IndexError("positions count from 0")
     lines = read_text_files(spark, path)
     if strict:
-        narrow = check_files(lines).where(~F.col("accepted")).select("file_name", "header_fields")
-        bad = narrow.limit(1).collect()
-        if bad:
-            validate_positions(bad[0]["header_fields"] or 0, positions)
-    parsed = parse_movement_lines(lines)
-    return parsed.select("file_name", "line_no",
-                         *[F.col(n).alias(new) for (n, _), new in zip(positions, names)])
+        narrowest = header_widths(lines).agg(F.min("header_fields")).first()[0]
+        if narrowest is not None:
+            validate_positions(narrowest, positions)
+    return parse_movement_lines(lines, positions)

@@ -8,7 +8,9 @@ since. Applying a batch therefore writes only that batch (one numbered
 folder, committed with a ``_SUCCESS`` marker), reading the table reduces
 base and batches with one partially aggregated shuffle, and ``compact``
 folds them into a new base when the batch list grows. Re-applying a batch,
-or applying all batches at once, yields the same table.
+or applying all batches at once, yields the same table. A folder that a
+stopped run left without its marker is moved to ``_superseded`` when its
+number comes up again.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.legs import latest_per_key
 from tarmac.operators.normalize import MOVEMENT_COLUMNS
-from tarmac.plans.sink import FileSystem, is_complete, join
+from tarmac.plans.sink import FileSystem, is_complete, join, set_aside
 
 # Latest received version first, then the latest-leg rule.
 UPSERT_ORDER = ("received_at", "std", "flight_no")
@@ -76,8 +78,9 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
     """Apply one batch: write its eligible rows, reduced per key, as the next batch folder."""
     fs, base, batches = _layout(spark, root)
     last = max([*batches, base or 0, *_complete(fs, root, "batch=")] or [0])
-    reduce_latest(upsert_rows(batch)).write.mode("errorifexists").parquet(
-        join(root, f"batch={last + 1:08d}"))
+    target = join(root, f"batch={last + 1:08d}")
+    set_aside(fs, root, target)
+    reduce_latest(upsert_rows(batch)).write.mode("errorifexists").parquet(target)
 
 
 def compact(spark: SparkSession, root: str) -> None:
@@ -85,8 +88,9 @@ def compact(spark: SparkSession, root: str) -> None:
     fs, base, batches = _layout(spark, root)
     if not batches:
         return
-    table = current_table(spark, root)
-    table.write.mode("errorifexists").parquet(join(root, f"base={batches[-1]:08d}"))
+    target = join(root, f"base={batches[-1]:08d}")
+    set_aside(fs, root, target)
+    current_table(spark, root).write.mode("errorifexists").parquet(target)
 
 
 def upsert_batches(spark: SparkSession, root: str, batches: Iterable[DataFrame],

@@ -46,6 +46,14 @@ def test_narrow_header_raises_and_bad_names_raise(spark, tmp_root):
         read_movement_files(spark, tmp_root, names=["a"] * 20)
 
 
+def test_other_positions_need_only_a_header_that_holds_them(spark, tmp_root):
+    _write(tmp_root, "mvt_c.tsv", ["\t".join(f"h{i}" for i in range(10)), "\t".join(f"v{i}" for i in range(10))])
+    got = read_movement_files(spark, tmp_root, positions=[("id", 5), ("carrier", 6)], names=["x", "y"])
+    assert [(r["x"], r["y"]) for r in got.collect()] == [("v5", "v6")]
+    with pytest.raises(IndexError):
+        read_movement_files(spark, tmp_root, positions=[("id", 10)])
+
+
 def test_report_input_requires_columns(spark):
     df = spark.createDataFrame([("R1", "D")], "id string, direction string")
     with pytest.raises(KeyError):

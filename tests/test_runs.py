@@ -46,6 +46,17 @@ def test_empty_report_writes_nothing(spark, data_root, tmp_root):
     assert not os.path.exists(os.path.join(tmp_root, "Delays_DELTA"))
 
 
+def test_folder_of_another_month_is_refused(spark, data_root, tmp_root):
+    import pytest
+    norm = jobs.movements(spark, f"{data_root}/sf0.001", raw_carrier=True).where(F.col("carrier") != "DL")
+    left = os.path.join(tmp_root, "Delays_DELTA")
+    os.makedirs(left)  # as a stopped run leaves it
+    billing_run.monthly_billing_run(spark, norm, tmp_root, 2, contracts=STANDARD_CONTRACTS[:2])
+    assert not os.path.exists(left)
+    with pytest.raises(ValueError, match="another run"):
+        billing_run.monthly_billing_run(spark, norm, tmp_root, 3, contracts=STANDARD_CONTRACTS[:2])
+
+
 def test_restart_replaces_partial_output_and_keeps_finished_ones(spark, data_root, tmp_root):
     d = f"{data_root}/sf0.001"
     clean = manifest(jobs.monthly_billing_run(spark, d, out_root=f"{tmp_root}/clean"))
@@ -141,3 +152,14 @@ def test_risk_beats_base_rate_on_later_months(spark, data_root):
     model = held.agg(F.avg((F.col("risk") - F.col("late").cast("double")) ** 2)).first()[0]
     constant = held.agg(F.avg((F.lit(base) - F.col("late").cast("double")) ** 2)).first()[0]
     assert 0.0 <= model <= constant * 1.01
+
+
+def test_upsert_goes_on_after_a_stopped_batch_and_a_stopped_compaction(spark, data_root, tmp_root):
+    norm = jobs.movements(spark, f"{data_root}/sf0.001")
+    upsert.upsert_batch(spark, tmp_root, norm.where("direction = 'A'"))
+    os.makedirs(f"{tmp_root}/batch=00000002")
+    os.makedirs(f"{tmp_root}/base=00000002")
+    upsert.upsert_batch(spark, tmp_root, norm.where("direction = 'D'"))
+    upsert.compact(spark, tmp_root)
+    got = upsert.current_table(spark, tmp_root)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, upsert.merge(None, norm).collect()), key=str)
