@@ -5,7 +5,9 @@ documents that are similar enough must share tokens within a short prefix of
 that order, and sharing ``k`` of them is certain once both prefixes are
 ``k - 1`` tokens longer. Each document picks the prefix length whose expected
 candidate cost is lowest; a pair is compared only if it shares as many prefix
-tokens as the lengths of its prefixes and sets promise.
+tokens as the lengths of its prefixes and sets promise. A short parity sketch of
+each set bounds from below how much two sets differ, which refutes most pairs of
+texts made from one template before their shared tokens are counted.
 
 Only connections matter, not all pairs, so large groups of near copies are
 joined up first through one leader per shared token, and later steps compare
@@ -35,6 +37,8 @@ MOST_SHARED = 8
 _NO_BITS = bytes(1 << 20)
 #: Other documents that are expected to share even a token that looks unique.
 CHANCE = 0.1
+#: 64-bit words of the sketch that tells whether a set has an odd number of shingles in each of 256 classes.
+SKETCH = ("w0", "w1", "w2", "w3")
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -42,6 +46,13 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(text.lower()), shingle_words))
 
 
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    """Parity sketches. Two of them differ in no more bits than their sets differ in shingles."""
+    odd = [np.bincount((tokens >> np.uint64(56)).astype(np.intp), minlength=256) & 1 for tokens in sets]
+    words = np.packbits(np.array(odd, np.uint8).reshape(-1, 256), axis=1).view(np.int64)
+    return pa.StructArray.from_arrays([pa.array(w) for w in words.T], SKETCH)
+
+
 def _frequency_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """For each counter, how many documents have one of its shingles, on a scale of four steps per doubling."""
     size = 1 << COUNTER_BITS
@@ -77,7 +88,7 @@ def _frequency_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Per document: set size, digest of the set, and prefix tokens."""
+    """Per document: set size, digest of the set, its sketch, and prefix tokens."""
     levels = _frequency_levels(docs, shingle_words)
     noise = 2.0 ** (float(np.median(levels)) / 4)  # what unrelated shingles add to a counter
     others = np.maximum(CHANCE, 2.0 ** (np.arange(128) / 4) - noise)
@@ -100,19 +111,19 @@ def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFr
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
-            for text in utf8(batch.column("text")):
-                tokens = shingle_set(text or b"", shingle_words)
-                sizes.append(len(tokens))
-                digests.append(xxh3_128_digest(tokens.tobytes()) if len(tokens) else None)
-                prefixes.append(prefix(tokens) if len(tokens) else tokens.view(np.int64))
+            sets = [shingle_set(text or b"", shingle_words) for text in utf8(batch.column("text"))]
+            sizes = [len(tokens) for tokens in sets]
+            digests = [xxh3_128_digest(tokens.tobytes()) if len(tokens) else None for tokens in sets]
+            prefixes = [prefix(tokens) if len(tokens) else tokens.view(np.int64) for tokens in sets]
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 tokens], ["doc_id", "n_shingles", "digest", "prefix"])
+                 _sketches(sets), tokens], ["doc_id", "n_shingles", "digest", "sketch", "prefix"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, prefix array<long>")
+    sketch = ", ".join(f"{w}: long" for w in SKETCH)
+    return docs.mapInArrow(
+        sign, f"doc_id long, n_shingles long, digest binary, sketch struct<{sketch}>, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -159,18 +170,21 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signatures(docs, shingle_words, min_percent), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
+               .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
+                    F.first("prefix").alias("prefix")))
     postings = classes.where("node is not null").select(
-        "node", "n", F.size("prefix").alias("len"), F.posexplode("prefix").alias("pos", "token"))
+        "node", "n", "sketch", F.size("prefix").alias("len"), F.posexplode("prefix").alias("pos", "token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
     shared = stored(postings.join(lists.select("token"), "token"), "shared-tokens")
     # Two texts that share a prefix token have no more in common than the tokens from there on, and
     # those before it that are in any other prefix too.
     before = F.row_number().over(Window.partitionBy("node").orderBy("pos")) - 1
-    shared = shared.select("token", "node", "n", "len", before.alias("before"), (F.col("n") - F.col("pos")).alias("rest"))
+    shared = shared.select("token", "node", "n", "sketch", "len", before.alias("before"), (F.col("n") - F.col("pos")).alias("rest"))
     shared = stored(shared.where(f"100 * (before + rest) >= {min_percent} * n"), "open-texts")
     overlap = f"ceil({min_percent} * (a.n + b.n) / {100 + min_percent})"
-    possible = F.expr(f"{overlap} <= least(a.before, b.before) + least(a.rest, b.rest)")
+    apart = " + ".join(f"bit_count(a.sketch.{w} ^ b.sketch.{w})" for w in SKETCH)
+    possible = F.expr(f"{overlap} <= least(a.before, b.before) + least(a.rest, b.rest)"
+                      f" and {apart} <= a.n + b.n - 2 * {overlap}")
     # Of the two prefixes, the one that ends first in the global order lacks no shared token up to its end.
     promised = F.expr(f"{overlap} - greatest(a.n - a.len, b.n - b.len)").alias("need")
 
@@ -181,13 +195,13 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
 
     # The leader is the text with the fewest words of its own, which most copies resemble.
     order = F.struct(F.expr("before + rest - n"), F.xxhash64("node"))
-    leaders = shared.groupBy("token").agg(F.max_by(F.struct("node", "n", "len", "before", "rest"), order).alias("b"))
+    leaders = shared.groupBy("token").agg(F.max_by(F.struct("node", "n", "sketch", "len", "before", "rest"), order).alias("b"))
     stars = shared.alias("a").join(leaders.select("token", "b.*").alias("b"), "token").where("a.node <> b.node")
     stars = stored(enough(stars.where(possible)), "pairs")
     links = stored(_verified(stars, docs, shingle_words, min_percent), "links")
     groups = stored(connected_components(links), "groups")
     grouped = (shared.join(groups, "node", "left")
-               .select("token", "node", "n", "len", "before", "rest", F.coalesce("component", "node").alias("group")))
+               .select("token", "node", "n", "sketch", "len", "before", "rest", F.coalesce("component", "node").alias("group")))
 
     # Tokens that link different groups. The largest group of a list is never paired with itself.
     parts = grouped.groupBy("token", "group").agg(F.count("*").alias("docs"))
