@@ -3,13 +3,14 @@
 Examples::
 
     spark-submit --py-files tarmac.zip tarmac/__main__.py run --data /data/tables --month 2 --out /billing/2025-02
-    python -m tarmac report report_delta --data /data/tables --month 2 --out /tmp/delta
+    python -m tarmac report report_delta --data /data/tables --month 2 --out /billing/2025-02
     python -m tarmac backfill --data /data/tables --out /billing/backfill
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,10 @@ def main(argv: list[str] | None = None) -> int:
         if not args.name or not hasattr(jobs, args.name):
             parser.error("report needs the name of a job in tarmac.jobs")
         job = getattr(jobs, args.name)
-        try:
-            result = job(spark, args.data, month=args.month)
-        except TypeError:
-            result = job(spark, args.data)
-        if args.out:
+        takes = inspect.signature(job).parameters
+        options = {"month": args.month, "out_root": args.out}
+        result = job(spark, args.data, **{k: v for k, v in options.items() if k in takes})
+        if args.out and "out_root" not in takes:
             result.write.mode("errorifexists").parquet(args.out)
             return 0
     result.show(50, truncate=False)

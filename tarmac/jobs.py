@@ -36,13 +36,14 @@ from tarmac.operators.normalize import MASTER_COLUMNS, normalize_movements as _n
 from tarmac.operators.normalize import parse_times as _parse_times
 from tarmac.plans import billing_run
 from tarmac.plans.contracts import (
-    STANDARD_CONTRACTS,
+    MASTER_OUTPUT,
+    CarrierContract,
     contract_by_report,
     early_arrivals_contract,
     late_departures_contract,
     load_contracts,
 )
-from tarmac.plans.reports import report_master, sorted_report
+from tarmac.plans.reports import build_report, report_input, report_master, report_order
 from tarmac.plans.workspace import fresh_dir
 from tarmac.sources.export_files import (
     MIN_HEADER_FIELDS,
@@ -73,27 +74,16 @@ def master(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
     return _monthly_movements(movements(spark, data_dir, raw_carrier=True), check_month(month))
 
 
-_RULES: dict[tuple[str, str], tuple] = {}
-
-
 def rules(spark: SparkSession, data_dir: str):
-    """(contracts, tier schemes, handling codes) read from the rule tables.
-
-    The rule tables are small configuration; they are read once per
-    application and data folder.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RULES:
-        contracts = load_contracts(read_table(spark, data_dir, "carrier_rules"))
-        schemes = load_schemes(read_table(spark, data_dir, "tariff_tiers"))
-        codes = read_handling_codes(spark, data_dir)
-        _RULES[key] = (contracts, schemes, codes)
-    return _RULES[key]
+    """(contracts, tier schemes, handling codes) as the rule tables say now."""
+    return (load_contracts(read_table(spark, data_dir, "carrier_rules")),
+            load_schemes(read_table(spark, data_dir, "tariff_tiers")),
+            read_handling_codes(spark, data_dir))
 
 
 def codes_of(spark: SparkSession, data_dir: str) -> tuple[int, ...]:
-    """Handling codes of the ``delay_codes`` table (read once per application)."""
-    return rules(spark, data_dir)[2]
+    """Handling codes of the ``delay_codes`` table."""
+    return read_handling_codes(spark, data_dir)
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -124,9 +114,12 @@ def linked_arrivals(spark: SparkSession, data_dir: str, month: int = 2) -> DataF
     return _linked_arrivals(movements(spark, data_dir), month)
 
 
-def monthly_movements(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    """Master table of the month in presentation order."""
-    return master(spark, data_dir, month).orderBy(*master_order())
+def monthly_movements(spark: SparkSession, data_dir: str, month: int = 2,
+                      out_root: str | None = None) -> DataFrame:
+    """Master table of the month in presentation order, written to the folder ``output``."""
+    rows = master(spark, data_dir, month)
+    return billing_run.write_output(rows, out_root or fresh_dir(spark, "monthly_movements"), MASTER_OUTPUT,
+                                    master_order(), billing_run.run_terms([month]))
 
 
 # --------------------------------------------------------------------------- pairing
@@ -149,56 +142,65 @@ def departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- airline reports
 
-def _report(spark: SparkSession, data_dir: str, contract, month: int) -> DataFrame:
-    _, schemes, codes = rules(spark, data_dir)
+def _report(spark: SparkSession, data_dir: str, contract: CarrierContract | str, month: int,
+            out_root: str | None = None) -> DataFrame:
+    """One report, written to the folder of its name unless empty; a standard one is given by that name."""
+    contracts, schemes, codes = rules(spark, data_dir)
+    if isinstance(contract, str):
+        contract = contract_by_report(contract, contracts)
     rows = report_master(movements(spark, data_dir, raw_carrier=True), contract, check_month(month))
-    return sorted_report(contract, rows, schemes=schemes, codes=codes)
+    return billing_run.write_output(
+        build_report(contract, report_input(rows), schemes=schemes, codes=codes),
+        out_root or fresh_dir(spark, contract.report), contract.report, report_order(contract),
+        billing_run.run_terms([month], None, contract, schemes, codes))
 
 
-def report_delta(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Delays_DELTA"), month)
+def report_delta(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Delays_DELTA", month, out_root)
 
 
-def report_etihad(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Delays_ETHIAD"), month)
+def report_etihad(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Delays_ETHIAD", month, out_root)
 
 
-def report_united(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Delays_UNITED"), month)
+def report_united(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Delays_UNITED", month, out_root)
 
 
-def report_arkia(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Delays_ARKIA"), month)
+def report_arkia(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Delays_ARKIA", month, out_root)
 
 
-def report_late_departures(spark: SparkSession, data_dir: str, carrier: str = "3U",
-                           minutes: int = 60, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, late_departures_contract(carrier, minutes), month)
+def report_late_departures(spark: SparkSession, data_dir: str, carrier: str = "3U", minutes: int = 60,
+                           month: int = 2, out_root: str | None = None, report: str | None = None) -> DataFrame:
+    """One carrier's report, in the folder ``report`` (by default ``Delays_<carrier>_<minutes>``)."""
+    return _report(spark, data_dir, late_departures_contract(carrier, minutes, report), month, out_root)
 
 
-def report_early_arrivals(spark: SparkSession, data_dir: str, carrier: str = "AR",
-                          minutes: int = 120, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, early_arrivals_contract(carrier, minutes), month)
+def report_early_arrivals(spark: SparkSession, data_dir: str, carrier: str = "AR", minutes: int = 120,
+                          month: int = 2, out_root: str | None = None, report: str | None = None) -> DataFrame:
+    """One carrier's report, in the folder ``report`` (by default ``Early_<carrier>_<minutes>``)."""
+    return _report(spark, data_dir, early_arrivals_contract(carrier, minutes, report), month, out_root)
 
 
-def late_departures_sichuan(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Delays_SICHUAN"), month)
+def late_departures_sichuan(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Delays_SICHUAN", month, out_root)
 
 
-def late_departures_china_southern(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Delays_CHINA_SOUTHERN"), month)
+def late_departures_china_southern(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Delays_CHINA_SOUTHERN", month, out_root)
 
 
-def late_departures_china_eastern(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Delays_CHINA_EASTERN"), month)
+def late_departures_china_eastern(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Delays_CHINA_EASTERN", month, out_root)
 
 
-def early_arrivals_aerolineas(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Advance_AEROLINAS_ARGENTINAS"), month)
+def early_arrivals_aerolineas(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Advance_AEROLINAS_ARGENTINAS", month, out_root)
 
 
-def early_arrivals_china_airlines(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
-    return _report(spark, data_dir, contract_by_report("Advance_CHINA_AIRLINES"), month)
+def early_arrivals_china_airlines(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "Advance_CHINA_AIRLINES", month, out_root)
 
 
 # --------------------------------------------------------------------------- runs

@@ -20,7 +20,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,36 @@ def manifest_schema(scope_field: T.StructField | None = None) -> T.StructType:
     return T.StructType(([scope_field] if scope_field else []) + MANIFEST_FIELDS)
 
 
+def run_terms(months: Sequence[int], scope: str | None = None, contract: CarrierContract | None = None,
+              schemes: Mapping[str, tuple[Tier, ...]] = STANDARD_SCHEMES,
+              codes: Iterable[int] = HANDLING_CODES) -> str:
+    """What an output is made with: its months and scope, and a report's contract, tiers and codes."""
+    # Month folders are independent, so a later run may add other months.
+    terms = {"scope": scope, "months": None if scope == "month" else list(months)}
+    if contract:
+        terms |= {"contract": contract, "tiers": schemes.get(contract.tier_scheme), "codes": sorted(codes)}
+    return repr(terms)
+
+
+def write_output(frame: DataFrame, out_root: str, name: str, order: list[Column], terms: str) -> DataFrame:
+    """Write one output to ``<out_root>/<name>`` unless it is empty; return its rows in ``order``.
+
+    An output that an earlier call with the same ``terms`` finished is kept
+    and returned; one made with other terms raises ``ValueError``.
+    """
+    spark = frame.sparkSession
+    fs = FileSystem(spark, out_root)
+    fs.mkdirs(out_root)
+    claim_output(fs, out_root, name, terms)
+    path = final_path(out_root, name, "")
+    if not is_complete(fs, path):
+        set_aside(fs, out_root, path)
+        write_scoped(spark, frame.withColumn("_scope", F.lit("")), out_root, name, order)
+    if not is_complete(fs, path):
+        return spark.createDataFrame([], frame.schema)
+    return spark.read.schema(frame.schema).parquet(path).orderBy(*order)
+
+
 def _outputs(master: DataFrame, master_in: DataFrame, legs: DataFrame,
              contracts: Sequence[CarrierContract], schemes, codes):
     """(name, frame, order, flag columns) for the master and each report."""
@@ -70,12 +100,9 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
     contracts = sorted(contracts, key=lambda c: c.run_order)
     fs = FileSystem(spark, out_root)
     fs.mkdirs(out_root)
-    # Month folders are independent, so a later run may add other months.
-    when = {"scope": scope, "months": None if scope == "month" else months}
-    claim_output(fs, out_root, MASTER_OUTPUT, repr(when))
+    claim_output(fs, out_root, MASTER_OUTPUT, run_terms(months, scope))
     for c in contracts:
-        scheme = schemes.get(c.tier_scheme)
-        claim_output(fs, out_root, c.report, repr(when | {"contract": c, "tiers": scheme, "codes": sorted(codes)}))
+        claim_output(fs, out_root, c.report, run_terms(months, scope, c, schemes, codes))
     # Month folders read month=01 ... month=12; station folders carry the code.
     prefix = "month=" if scope == "month" else ""
 

@@ -74,6 +74,5 @@ def test_rejected_files_are_quarantined(spark, data_root, tmp_root):
 
 def test_command_line_runs_a_report(spark, data_root, tmp_root):
     from tarmac.__main__ import main
-    out = f"{tmp_root}/delta"
-    assert main(["report", "report_delta", "--data", f"{data_root}/sf0.001", "--out", out]) == 0
-    assert spark.read.parquet(out).columns[-2:] == ["surcharge", "flagged"]
+    assert main(["report", "report_delta", "--data", f"{data_root}/sf0.001", "--out", tmp_root]) == 0
+    assert spark.read.parquet(f"{tmp_root}/Delays_DELTA").columns[-2:] == ["surcharge", "flagged"]

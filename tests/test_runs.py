@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac import jobs
@@ -33,8 +34,29 @@ def test_run_writes_each_output_once_and_matches_reports(spark, data_root, tmp_r
     assert master.count() == got["output"][0] == jobs.monthly_movements(spark, d).count()
 
 
+def test_single_reports_write_their_folder_unless_empty(spark, data_root, tmp_root):
+    d = f"{data_root}/sf0.01"
+    made = {"Delays_DELTA": jobs.report_delta(spark, d, out_root=tmp_root),
+            "Delays_MU_30": jobs.report_late_departures(spark, d, "MU", 30, out_root=tmp_root),
+            "Early_CI_30": jobs.report_early_arrivals(spark, d, "CI", 30, out_root=tmp_root),
+            "late": jobs.report_late_departures(spark, d, "MU", 30, out_root=tmp_root, report="late"),
+            "output": jobs.monthly_movements(spark, d, out_root=tmp_root)}
+    for name, rows in made.items():
+        written = spark.read.parquet(os.path.join(tmp_root, name))
+        assert rows.count() and sorted(map(str, written.collect())) == sorted(map(str, rows.collect()))
+    times = [r["std"] for r in made["Delays_DELTA"].collect()]
+    assert times == sorted(times, key=lambda t: (t is None, t))
+
+    # No airline has this code.
+    empty = jobs.report_late_departures(spark, d, "?!", 30, out_root=tmp_root, report="nobody")
+    assert empty.count() == 0 and empty.columns == made["late"].columns
+    assert not os.path.exists(os.path.join(tmp_root, "nobody"))
+
+    with pytest.raises(ValueError):
+        jobs.report_delta(spark, d, month=3, out_root=tmp_root)
+
+
 def test_run_rejects_bad_month(spark, data_root, tmp_root):
-    import pytest
     with pytest.raises(ValueError):
         jobs.monthly_billing_run(spark, f"{data_root}/sf0.001", month=13, out_root=tmp_root)
 
@@ -47,7 +69,6 @@ def test_empty_report_writes_nothing(spark, data_root, tmp_root):
 
 
 def test_folder_of_another_month_is_refused(spark, data_root, tmp_root):
-    import pytest
     norm = jobs.movements(spark, f"{data_root}/sf0.001", raw_carrier=True).where(F.col("carrier") != "DL")
     left = os.path.join(tmp_root, "Delays_DELTA")
     os.makedirs(left)  # as a stopped run leaves it
