@@ -140,22 +140,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
     document, every score is that class's share of the labels, or 0.
     """
     chosen = class_sample(labels.select("doc_id", "toxic"), "toxic", "doc_id", PER_CLASS)
-    # The sample has a fixed size, so it can be sent to the documents. Copies of a text teach nothing new.
+    # The sample has a fixed size, so it can be sent to the documents. Copies of a text add weight, not rows.
+    part = F.pmod(F.xxhash64("text", F.lit("calibration")), F.lit(4)) == 0
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-                    .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
-    classes = [r[0] for r in sample.select("toxic").distinct().collect()]
+                    .groupBy("text", "toxic").agg(F.sum("weight").alias("weight")).withColumn("tuning", part),
+                    "labelled-texts")
+    parts = {tuple(r) for r in sample.select("tuning", "toxic").distinct().collect()}
+    classes = {toxic for _, toxic in parts}
     if len(classes) < 2:
         score = F.lit(float(max(classes, default=0)))
         return docs.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
 
+    # Calibration needs texts that the trees haven't learned from; the lexicon needs all it can get. Where labels
+    # are too few for both classes in both parts, all of them serve for both.
+    learning, tuning = ("not tuning", "tuning") if len(parts) == 4 else ("true", "true")
     features = Features(learn_lexicon(sample))
-    part = F.pmod(F.xxhash64("text", F.lit("calibration")), F.lit(4)) == 0
-    rows = stored(with_features(sample.withColumn("toxic", F.col("toxic").cast("double")).withColumn("tuning", part),
-                                features, ["toxic", "tuning"]), "toxicity-features")
-    trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where("not tuning"))
+    rows = stored(with_features(sample.withColumn("toxic", F.col("toxic").cast("double")), features,
+                                ["toxic", "weight", "tuning"]), "toxicity-features")
+    trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(
+        rows.where(learning))
     raw = vector_to_array("probability")[1].alias("raw")
-    calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw", predictionCol="score").fit(
-        trees.transform(rows).select("toxic", raw))
+    calibration = IsotonicRegression(labelCol="toxic", weightCol="weight", featuresCol="raw", predictionCol="score").fit(
+        trees.transform(rows.where(tuning)).select("toxic", "weight", raw))
     scored = trees.transform(with_features(docs, features, ["doc_id"])).select("doc_id", raw)
     # Calibration has flat steps; a small part of the raw score keeps their order.
     score = 0.99 * F.col("score") + 0.01 * F.col("raw")

@@ -67,6 +67,15 @@ def test_toxicity(spark, data_root, tables, rows):
     assert {r.score for r in toxicity.score_toxicity(extra, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_keeps_the_share_of_each_class(rows, monkeypatch):
+    """Made-up texts that say nothing about their labels, of which a tenth are toxic: so is the mean score."""
+    monkeypatch.setattr(toxicity, "PER_CLASS", 150)
+    rnd = random.Random(5)
+    docs = rows([(i, " ".join(f"word{rnd.randrange(50)}" for _ in range(20))) for i in range(3000)], "doc_id long, text string")
+    labels = rows([(i, int(i % 10 == 0)) for i in range(3000)], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(docs, labels).agg(F.avg("score")).first()[0] == pytest.approx(0.1, abs=0.06)
+
+
 def brute_counts(text):
     import re
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
