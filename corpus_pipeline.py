@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import curriculum, decontamination, language_id, sharding, similar_texts
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import stored, with_stored_order
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Documents whose language is less certain than this go.
@@ -48,8 +48,8 @@ def training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard; copies of a text share one."""
-    return sharding.assign_shards(docs.select(COLUMNS), SHARDS)
+    """The documents with their place in training order, from 0, and their shard; copies of a text share one."""
+    return sharding.assign_shards(with_stored_order(docs, COLUMNS, "position"), SHARDS)
 
 
 STAGES = [

@@ -14,4 +14,14 @@ def test_stages(spark, data_root):
             docs = corpus_pipeline.stored(stage(spark, docs, folder), "stage")
             assert docs.columns == documents.columns
         last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-        assert last.columns == [*documents.columns, "shard"] and last.count() == docs.count()
+        assert last.columns == [*documents.columns, "position", "shard"] and last.count() == docs.count()
+
+
+def test_training_order_survives_sharding(spark, data_root):
+    """Sorted files of very different sizes, which Spark reads in another order."""
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat(uuid(), cast(id as int)) as text", "'en' as lang",
+                                       "'s' as source", "0 as n_chars")
+    mixed = corpus_pipeline.stored(docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id"), "mixed")
+    assert len(mixed.inputFiles()) == 5
+    placed = corpus_pipeline.shards(spark, mixed, data_root).select("doc_id", "position").collect()
+    assert sorted(r.position for r in placed) == list(range(400)) and all(r.position == r.doc_id for r in placed)
