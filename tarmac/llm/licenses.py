@@ -8,6 +8,9 @@ line, which finds one-line licence notices inside other text.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +46,7 @@ NOTICES = ["Licensed under {}", "Licensed under the {}", "Released under {}", "R
            "This work is licensed under {}", "This work is licensed under the {}", "Distributed under the {}",
            "SPDX-License-Identifier: {}"]
 
-#: Whole licence texts without their copyright lines.
+#: Whole licence texts without their copyright lines. The longer ones are in the folder license_texts.
 LICENSE_TEXTS = {
     "MIT": """MIT License
 
@@ -65,26 +68,68 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
 }
+LICENSE_TEXTS["BSD-3-Clause"] = LICENSE_TEXTS["BSD-2-Clause"].replace("THIS SOFTWARE IS PROVIDED", """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED""")
+LICENSE_TEXTS |= {spdx: files("tarmac.llm").joinpath("license_texts", f"{spdx}.txt").read_text("utf-8")
+                  for spdx in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0")}
+
+#: Title lines that copies of a licence have or leave out; more than one where titles differ.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "GPL-2.0": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+}
+#: Ends the terms; what follows says how to apply the licence and is often left out.
+_END = "END OF TERMS AND CONDITIONS"
+
+#: Words that follow "copyright" or "(c)" inside the terms. A line that only happens to start there stays, so that
+#: line breaks can fall anywhere.
+_TERMS = ("and|are|disclaimer|doctrines|holders?|if|interest|laws?|licenses?|notices?|on|owners?|ownership|permission|"
+          "statement|the software|treaty|under|you")
+_COPYRIGHT_LINE = (rf"(?m)^[ \t]*(?:(?:copyright(?![a-z.,\"-])|\(c\))(?!\s+(?:{_TERMS})\b)[^\n]*|©[^\n]*|"
+                   r"all rights reserved\.?[ \t\r]*)$")
 
-_COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright|\(c\)|©)[^\n]*$"
+
+def _respell(text: Column, spellings: dict[str, str]) -> Column:
+    for spelling, kept in spellings.items():
+        text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {kept} "))
+    return text
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text in canonical form, its line breaks kept: words in lower case, each between single spaces."""
+    """The text in canonical form, its line breaks kept: words in lower case, each between spaces."""
     out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
-    for spelling, kept in EQUIVALENT_SPELLINGS.items():
-        out = F.replace(out, F.lit(f" {spelling} "), F.lit(f" {kept} "))
-    return out
+    return _respell(F.replace(out, F.lit("\n"), F.lit(" \n ")), EQUIVALENT_SPELLINGS)
 
 
 def _digest(canonical: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(canonical, r"\s+", " ")), 256)
+    # Spellings of two words can have a line break between them.
+    joined = _respell(F.regexp_replace(canonical, r"\s+", " "), {k: v for k, v in EQUIVALENT_SPELLINGS.items() if " " in k})
+    return F.sha2(F.trim(joined), 256)
+
+
+def license_variants(spdx: str) -> list[str]:
+    """A licence's text under each of its titles and under none, with and without what follows the terms."""
+    text = LICENSE_TEXTS[spdx]
+    for title in TITLES[spdx]:
+        text = re.sub(r"\s*" + r"\s+".join(map(re.escape, title.split())) + r"[ \t]*\n[\s=]*\n?", "", text, count=1)
+    bodies = {text: None, text.partition(_END)[0] + _END if _END in text else text: None,
+              text.partition(_END)[0]: None}
+    return [f"{title}\n{body}" for body in bodies for title in ("", *TITLES[spdx])]
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text): the built-in licence texts and one-line notices."""
-    known = [*LICENSE_TEXTS.items()]
+    known = [(spdx, text) for spdx in LICENSE_TEXTS for text in license_variants(spdx)]
     known += [(spdx, notice.format(name)) for spdx, names in LICENSE_NAMES.items() for name in names for notice in NOTICES]
     return spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(spdx).alias("license"), F.lit(text).alias("text"))
                                                     for spdx, text in known])))

@@ -2,6 +2,7 @@
 
 from base64 import b32encode
 from hashlib import sha1
+from textwrap import fill
 
 from tarmac.llm import licenses, warc
 from tarmac.plans.workspace import fresh_dir
@@ -46,3 +47,20 @@ def test_licenses(spark, rows):
     own = rows([("Mine", "My own terms"), ("Empty", "")], "license string, text string")
     assert licenses.scan_licenses(rows([(1, "MY OWN TERMS")], "doc_id long, text string"), own).collect()[0][1] == "Mine"
     assert licenses.scan_licenses(docs.limit(0), own).collect() == []
+
+
+def test_whole_licenses_in_other_layouts(spark, rows):
+    """Every licence text, as it is, without its title, and with other line breaks."""
+    docs, expected = [], set()
+    for spdx, text in licenses.LICENSE_TEXTS.items():
+        bare = licenses.license_variants(spdx)[0]
+        forms = [text, "Copyright 2020 Someone\nAll rights reserved.\n\n" + bare]
+        # The GPL family has a sentence in the paragraph of its copyright line, whose end other breaks would hide.
+        if "GPL" not in spdx:
+            forms += ["\n\n".join(fill(" ".join(p.split()), width) for p in bare.split("\n\n")) for width in (50, 64, 10_000)]
+        for form in forms:
+            expected.add((len(docs), spdx))
+            docs.append((len(docs), form))
+    found = licenses.scan_licenses(rows(docs, "doc_id long, text string"), licenses.known_licenses(spark)).where("line is null")
+    assert {(r.doc_id, r.license) for r in found.collect()} == expected
+    assert {s for _, s in expected} >= {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"}
