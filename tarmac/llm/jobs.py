@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm import (
-    curriculum, decontamination, language_id, licenses, line_rules, quality, sharding, similar_texts, toxicity, warc)
+    curriculum, decontamination, language_id, licenses, line_rules, quality, repeated_lines, sharding, similar_texts,
+    toxicity, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +64,8 @@ def line_rules_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, learned from two thirds of the labels."""
     return toxicity.toxicity_listing(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when lines that at least three of them share stay in one."""
+    return repeated_lines.kept_text_digests(_table(spark, data_dir, "documents"))
