@@ -88,7 +88,7 @@ def _frequency_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Per document: set size, digest of the set, its sketch, and prefix tokens."""
+    """Per document: set size, digest of the set, its sketch, and prefix tokens with their number."""
     levels = _frequency_levels(docs, shingle_words)
     noise = 2.0 ** (float(np.median(levels)) / 4)  # what unrelated shingles add to a counter
     others = np.maximum(CHANCE, 2.0 ** (np.arange(128) / 4) - noise)
@@ -119,11 +119,12 @@ def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFr
             tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 _sketches(sets), tokens], ["doc_id", "n_shingles", "digest", "sketch", "prefix"])
+                 _sketches(sets), pa.array(map(len, prefixes), pa.int32()), tokens],
+                ["doc_id", "n_shingles", "digest", "sketch", "length", "prefix"])
 
     sketch = ", ".join(f"{w}: long" for w in SKETCH)
     return docs.mapInArrow(
-        sign, f"doc_id long, n_shingles long, digest binary, sketch struct<{sketch}>, prefix array<long>")
+        sign, f"doc_id long, n_shingles long, digest binary, sketch struct<{sketch}>, length int, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -169,17 +170,19 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signatures(docs, shingle_words, min_percent), "signatures")
-    classes = (signed.where("n_shingles > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
-                    F.first("prefix").alias("prefix")))
-    postings = classes.where("node is not null").select(
-        "node", "n", "sketch", F.size("prefix").alias("len"), F.posexplode("prefix").alias("pos", "token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
-    shared = stored(postings.join(lists.select("token"), "token"), "shared-tokens")
+    classes = signed.where("n_shingles > 0").groupBy("digest")
+    # Tokens travel alone with the text's id. Those that only one text has go before anything joins them.
+    postings = (classes.agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix")).where("node is not null")
+                .select("node", F.posexplode("prefix").alias("pos", "token")))
+    texts = F.count("*").over(Window.partitionBy("token"))
+    shared = postings.withColumn("texts", texts).where("texts > 1").drop("texts")
+    sizes = stored(classes.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("length").alias("len"),
+                               F.first("sketch").alias("sketch")), "sizes")
     # Two texts that share a prefix token have no more in common than the tokens from there on, and
     # those before it that are in any other prefix too.
     before = F.row_number().over(Window.partitionBy("node").orderBy("pos")) - 1
-    shared = shared.select("token", "node", "n", "sketch", "len", before.alias("before"), (F.col("n") - F.col("pos")).alias("rest"))
+    shared = shared.select("token", "node", "pos", before.alias("before")).join(sizes, "node").select(
+        "token", "node", "n", "sketch", "len", "before", (F.col("n") - F.col("pos")).alias("rest"))
     shared = stored(shared.where(f"100 * (before + rest) >= {min_percent} * n"), "open-texts")
     overlap = f"ceil({min_percent} * (a.n + b.n) / {100 + min_percent})"
     apart = " + ".join(f"bit_count(a.sketch.{w} ^ b.sketch.{w})" for w in SKETCH)
@@ -213,7 +216,7 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, min_percent
     pairs = enough(a.join(b, different & possible))
     rest = stored(_verified(stored(pairs, "pairs"), docs, shingle_words, min_percent), "links")
     linked = connected_components(links.union(rest))
-    ids = classes.select("digest", "node").join(linked, "node", "left").select(
+    ids = sizes.select("digest", "node").join(linked, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
     return signed.join(ids, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
