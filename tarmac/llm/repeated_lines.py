@@ -75,8 +75,9 @@ def kept_lines(lines: Column, keep: Column) -> Column:
 
 def without_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int = 20) -> DataFrame:
     """(doc_id, text, n_lines, n_dropped) for every row of ``docs``, its text without the lines it loses."""
+    # Texts stream past the bitmaps, which are small, instead of being sorted.
     bitmaps = line_bitmaps(docs, min_documents, min_chars).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "keep")
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "keep").hint("shuffle_hash")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     rows = docs.select("doc_id", "text", _version()).join(bitmaps, same, "left")
     rows = rows.select("doc_id", text_lines("text").alias("lines"), "keep")
