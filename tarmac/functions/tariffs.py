@@ -56,17 +56,11 @@ STANDARD_SCHEMES = {
 # Hours of the actual time (inclusive) in which the daytime surcharge applies.
 DAYTIME_HOURS = (7, 21)
 
-# The tariff table is a small fixed rule table; refuse to collect anything larger.
-_MAX_TIER_ROWS = 10_000
-
 
 def load_schemes(tiers: DataFrame) -> dict[str, tuple[Tier, ...]]:
-    """Read tier schemes from a ``tariff_tiers`` table (bounded in size)."""
+    """Read tier schemes from a ``tariff_tiers`` table, which is configuration of a few rows."""
     rows = (tiers.select("scheme", "tier_no", "above_min", "up_to_min", "rate", "ferry")
-            .dropDuplicates(["scheme", "tier_no"])
-            .limit(_MAX_TIER_ROWS + 1).collect())
-    if len(rows) > _MAX_TIER_ROWS:
-        raise ValueError("tariff table exceeds the size of a rule table")
+            .dropDuplicates(["scheme", "tier_no"]).collect())
     schemes: dict[str, list[tuple[int, Tier]]] = {}
     for r in rows:
         schemes.setdefault(r["scheme"], []).append(

@@ -22,7 +22,7 @@ DAY_FIRST = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})" + _TIME + r"\z"
 # The same with a two-digit year, meaning 20yy.
 DAY_FIRST_SHORT_YEAR = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{2})" + _TIME + r"\z"
 # ISO year-month-day, then the same optional time.
-YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"\z"
+YEAR_FIRST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + r"\z"
 
 
 def canonical_time_text(text: Column | str) -> Column:

@@ -10,7 +10,6 @@ checkpoint folder.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ from tarmac.plans.contracts import (
     load_contracts,
 )
 from tarmac.plans.reports import build_report, report_input, report_master, report_order
-from tarmac.plans.workspace import fresh_dir
+from tarmac.plans.workspace import fresh_dir, written_tables
 from tarmac.sources.export_files import (
     MIN_HEADER_FIELDS,
     check_files,
@@ -56,10 +55,11 @@ from tarmac.sources.tables import (
     read_handling_codes,
     read_movement_log,
     read_table,
+    snapshot,
 )
 
 
-log = logging.getLogger(__name__)
+_log = logging.getLogger(__name__)
 
 
 # --------------------------------------------------------------------------- inputs
@@ -205,15 +205,25 @@ def early_arrivals_china_airlines(spark: SparkSession, data_dir: str, month: int
 
 # --------------------------------------------------------------------------- runs
 
-def monthly_billing_run(spark: SparkSession, data_dir: str, month: int = 2,
-                        out_root: str | None = None) -> DataFrame:
-    """Full monthly run on the landed log; returns the manifest."""
+def _received(log: DataFrame, before: str | None) -> DataFrame:
+    return log if before is None else log.where(F.col("received_at") < F.lit(before).cast("timestamp_ntz"))
+
+
+def monthly_billing_run(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None,
+                        received_before: str | None = None) -> DataFrame:
+    """Full monthly run on the landed log, or on the lines received before a time; returns the manifest.
+
+    Run again in the same ``out_root``, it makes what is missing; once the log
+    has changed, it replaces the outputs that come out differently.
+    """
     check_month(month)
     contracts, schemes, codes = rules(spark, data_dir)
+    log = read_movement_log(spark, data_dir)
+    made_from = snapshot(log, received_before) if out_root else None
     out_root = out_root or fresh_dir(spark, "monthly_billing_run")
     return billing_run.monthly_billing_run(
-        spark, movements(spark, data_dir, raw_carrier=True), out_root, month,
-        contracts=contracts, schemes=schemes, codes=codes)
+        spark, _normalize(_received(log, received_before), raw_carrier=True), out_root, month,
+        contracts=contracts, schemes=schemes, codes=codes, made_from=made_from)
 
 
 def monthly_run_restart(spark: SparkSession, data_dir: str, out_root: str, month: int = 2) -> DataFrame:
@@ -221,12 +231,25 @@ def monthly_run_restart(spark: SparkSession, data_dir: str, out_root: str, month
     return monthly_billing_run(spark, data_dir, month, out_root=out_root)
 
 
+def monthly_rerun_after_late_lines(spark: SparkSession, data_dir: str, month: int = 2,
+                                   received_before: str = "2025-03-01", out_root: str | None = None) -> DataFrame:
+    """Run a month on the lines received before a time, then on all in the same place; count what changed per output."""
+    out_root = out_root or fresh_dir(spark, "monthly_rerun")
+    first = monthly_billing_run(spark, data_dir, month, out_root, received_before).collect()
+    with written_tables(spark, "before-rerun") as written:
+        before = {r["output"]: written(spark.read.parquet(f"{out_root}/{r['output']}"), r["output"]) for r in first if r["written"]}
+        second = monthly_billing_run(spark, data_dir, month, out_root).collect()
+        return billing_run.compare_outputs(spark, before, second, out_root)
+
+
 def monthly_backfill(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The monthly run for months 1–12 in one job; returns one manifest."""
     contracts, schemes, codes = rules(spark, data_dir)
+    log = read_movement_log(spark, data_dir)
+    made_from = snapshot(log) if out_root else None
     out_root = out_root or fresh_dir(spark, "monthly_backfill")
-    return billing_run.backfill(spark, movements(spark, data_dir, raw_carrier=True), out_root,
-                                contracts=contracts, schemes=schemes, codes=codes)
+    return billing_run.backfill(spark, _normalize(log, raw_carrier=True), out_root,
+                                contracts=contracts, schemes=schemes, codes=codes, made_from=made_from)
 
 
 def monthly_billing_run_by_station(spark: SparkSession, data_dir: str, month: int = 2,
@@ -235,10 +258,11 @@ def monthly_billing_run_by_station(spark: SparkSession, data_dir: str, month: in
     contracts, schemes, codes = rules(spark, data_dir)
     stations = [r["station"] for r in collect_rule_rows(
         read_table(spark, data_dir, "stations").select("station").distinct())]
+    log = read_movement_log(spark, data_dir)
+    made_from = snapshot(log) if out_root else None
     out_root = out_root or fresh_dir(spark, "monthly_billing_run_by_station")
-    return billing_run.by_station(spark, movements(spark, data_dir, raw_carrier=True), out_root,
-                                  sorted(stations), month, contracts=contracts, schemes=schemes,
-                                  codes=codes)
+    return billing_run.by_station(spark, _normalize(log, raw_carrier=True), out_root, sorted(stations), month,
+                                  contracts=contracts, schemes=schemes, codes=codes, made_from=made_from)
 
 
 # --------------------------------------------------------------------------- export files
@@ -258,7 +282,7 @@ def load_movement_files(spark: SparkSession, data_dir: str,
     else:
         count = rejected.count()
     if count:
-        log.warning("%d export file(s) rejected for a header narrower than %d fields",
+        _log.warning("%d export file(s) rejected for a header narrower than %d fields",
                     count, MIN_HEADER_FIELDS)
     return parse_movement_lines(lines)
 
@@ -271,18 +295,17 @@ def monthly_billing_run_files(spark: SparkSession, data_dir: str, month: int = 2
                               out_root: str | None = None) -> DataFrame:
     """Full monthly run starting from raw export files; returns the manifest.
 
-    The files are parsed once and written as a Parquet table under the run
-    folder, which every output then reads (the lineage stops there).
+    The files are parsed once into a Parquet table that every output then reads.
     """
     check_month(month)
     contracts, schemes, codes = rules(spark, data_dir)
+    lines = read_table(spark, data_dir, "log_lines")
+    made_from = snapshot(lines) if out_root else None
     out_root = out_root or fresh_dir(spark, "monthly_billing_run_files")
-    parsed_path = out_root.rstrip("/") + f"/_parsed_movements-{uuid.uuid4().hex}"
-    (parse_movement_lines(read_table(spark, data_dir, "log_lines"))
-     .drop("file_name", "line_no").write.mode("errorifexists").parquet(parsed_path))
-    parsed = _normalize(spark.read.parquet(parsed_path), raw_carrier=True)
-    return billing_run.monthly_billing_run(spark, parsed, out_root, month,
-                                           contracts=contracts, schemes=schemes, codes=codes)
+    with written_tables(spark, "parsed-files") as written:
+        parsed = written(parse_movement_lines(lines).drop("file_name", "line_no"), "movements")
+        return billing_run.monthly_billing_run(spark, _normalize(parsed, raw_carrier=True), out_root, month,
+                                               contracts=contracts, schemes=schemes, codes=codes, made_from=made_from)
 
 
 # --------------------------------------------------------------------------- quality checks

@@ -1,12 +1,14 @@
 """The monthly billing run: master table, nine airline reports and a manifest.
 
-One run reads the normalised movements once, builds the master table for
-the month (per scope, when run for every station or every month at once),
-reduces all legs the reports need in one aggregation, and writes each output
-through the staged sink. Outputs are committed one by one, so outputs written
-before a failure stay; a rerun over the same output root keeps every output
-that finished and redoes the rest. The root notes the month and rules that each
-output was made with, and a run with others is refused.
+One run reads the normalised movements once, writes the master table for the
+month (per scope, when run for every station or every month at once) and all
+legs that the reports need, and makes each output from these tables. Outputs are
+committed one by one, so those written before a failure stay.
+
+A rerun over the same output root makes only what is missing, if the caller says
+what the movements were read from and that hasn't changed; otherwise it makes
+everything anew and replaces the outputs whose rows differ. The root notes the
+month and rules that each output was made with, and a run with others is refused.
 
 Scopes let one Spark job stand for many runs: ``scope="station"`` runs the
 month separately per handling station (legs never pair across stations) and
@@ -19,8 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +30,8 @@ from tarmac.functions.tariffs import STANDARD_SCHEMES, Tier
 from tarmac.operators.month import check_month, master_order, scoped_master
 from tarmac.plans.contracts import MASTER_OUTPUT, STANDARD_CONTRACTS, CarrierContract
 from tarmac.plans.reports import build_report, flag_columns, report_input, report_legs, report_order
-from tarmac.plans.sink import FileSystem, claim_output, final_path, is_complete, set_aside, write_scoped
-from tarmac.plans.workspace import shared_dir
+from tarmac.plans.sink import FileSystem, Receipt, claim_output, final_path, read_receipt, write_scoped
+from tarmac.plans.workspace import written_tables
 
 MANIFEST_FIELDS = [
     T.StructField("output", T.StringType()),
@@ -58,20 +59,23 @@ def run_terms(months: Sequence[int], scope: str | None = None, contract: Carrier
 def write_output(frame: DataFrame, out_root: str, name: str, order: list[Column], terms: str) -> DataFrame:
     """Write one output to ``<out_root>/<name>`` unless it is empty; return its rows in ``order``.
 
-    An output that an earlier call with the same ``terms`` finished is kept
-    and returned; one made with other terms raises ``ValueError``.
+    Rows that an earlier call with the same ``terms`` left there are replaced if
+    they differ; an output made with other terms raises ``ValueError``.
     """
     spark = frame.sparkSession
     fs = FileSystem(spark, out_root)
     fs.mkdirs(out_root)
     claim_output(fs, out_root, name, terms)
-    path = final_path(out_root, name, "")
-    if not is_complete(fs, path):
-        set_aside(fs, out_root, path)
-        write_scoped(spark, frame.withColumn("_scope", F.lit("")), out_root, name, order)
-    if not is_complete(fs, path):
+    receipt = write_scoped(spark, frame.withColumn("_scope", F.lit("")), out_root, name, order, [""])[""]
+    if not receipt.rows:
         return spark.createDataFrame([], frame.schema)
-    return spark.read.schema(frame.schema).parquet(path).orderBy(*order)
+    return spark.read.schema(frame.schema).parquet(final_path(out_root, name, "")).orderBy(*order)
+
+
+def _flagged(flags: Sequence[str]) -> Column | None:
+    if not flags:
+        return None
+    return F.greatest(*map(F.col, flags)) if len(flags) > 1 else F.col(flags[0])
 
 
 def _outputs(master: DataFrame, master_in: DataFrame, legs: DataFrame,
@@ -87,13 +91,15 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
                 scope: str | None = None, scope_values: Sequence[str] = ("",),
                 contracts: Sequence[CarrierContract] = STANDARD_CONTRACTS,
                 schemes: Mapping[str, tuple[Tier, ...]] = STANDARD_SCHEMES,
-                codes: Iterable[int] = HANDLING_CODES,
+                codes: Iterable[int] = HANDLING_CODES, made_from: str | None = None,
                 parallel_outputs: int = 4) -> list[tuple[str, str, int, int | None, bool]]:
     """Run the master and all contracts for every scope; return manifest tuples.
 
-    ``movements`` are normalised movements with the raw carrier text. Each
-    tuple is ``(scope, output, rows, flagged, written)`` for every value of
-    ``scope_values`` and every output, including empty ones.
+    ``movements`` are normalised movements with the raw carrier text, and
+    ``made_from`` names the exact input that they come from (see
+    :func:`tarmac.sources.tables.snapshot`). Each tuple is ``(scope, output,
+    rows, flagged, written)`` for every value of ``scope_values`` and every
+    output, including empty ones.
     """
     months = [check_month(m) for m in months]
     codes = tuple(codes)
@@ -106,63 +112,38 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
     # Month folders read month=01 ... month=12; station folders carry the code.
     prefix = "month=" if scope == "month" else ""
 
-    shared_dir(spark)
-    # The master and the shared legs are checkpointed to the session's shared
-    # folder: every output reads them, a lost executor recovers them from
-    # files instead of recomputing the scan, and later plans start from a
-    # short lineage.
-    staged = scoped_master(movements, months, scope).persist(StorageLevel.MEMORY_AND_DISK)
-    master = staged.checkpoint(eager=True)
-    staged.unpersist()
-    master_in = report_input(master)
-    staged_legs = report_legs(master_in, contracts, keys=("_scope", "id")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    legs = staged_legs.checkpoint(eager=True)
-    staged_legs.unpersist()
-    master.persist(StorageLevel.MEMORY_AND_DISK)
-    legs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outputs = list(_outputs(master, master_in, legs, contracts, schemes, codes))
-
-        def produce(output) -> dict:
-            name, frame, order, flags = output
-            if len(flags) > 1:
-                flagged = F.count_if(F.greatest(*[F.col(f) for f in flags]))
-            elif flags:
-                flagged = F.count_if(F.col(flags[0]))
-            else:
-                flagged = F.lit(None).cast("long")
-            counts = {(r["_scope"] or ""): (r["rows"], r["flagged"]) for r in
-                      frame.groupBy("_scope").agg(F.count(F.lit(1)).alias("rows"),
-                                                  flagged.cast("long").alias("flagged")).collect()}
-            todo = {sc for sc in counts
-                    if not is_complete(fs, final_path(out_root, name, sc, prefix))}
-            for empty in set(scope_values) - set(counts):
-                path = final_path(out_root, name, empty, prefix)
-                if not is_complete(fs, path):
-                    set_aside(fs, out_root, path)
-            if todo:
-                write_scoped(spark, frame, out_root, name, order, scopes=todo, prefix=prefix)
-            return counts
-
-        # The outputs are independent small jobs over the cached legs; running a
-        # few at once keeps the executors busy. Each output commits on its own.
-        with ThreadPoolExecutor(max_workers=min(parallel_outputs, len(outputs))) as pool:
-            results = list(pool.map(produce, outputs))
-        found = {(o[0], sc): v for o, res in zip(outputs, results) for sc, v in res.items()}
-    finally:
-        legs.unpersist()
-        master.unpersist()
-
-    manifest = []
-    for s in scope_values:
-        for name, _, _, flags in outputs:
-            rows, flagged = found.get((name, s), (0, None if not flags else 0))
-            if not flags:
-                flagged = None
-            manifest.append((s, name, int(rows), None if flagged is None else int(flagged),
-                             rows > 0))
-    return manifest
+    names = [MASTER_OUTPUT, *(c.report for c in contracts)]
+    receipts: dict[tuple[str, str], Receipt] = {}
+    if made_from:
+        for key in [(name, value) for name in names for value in scope_values]:
+            receipt = read_receipt(fs, out_root, *key, prefix)
+            if receipt and receipt.made_from == made_from:
+                receipts[key] = receipt
+    missing = {name: [v for v in scope_values if (name, v) not in receipts] for name in names}
+    wanted = sorted({v for values in missing.values() for v in values})
+    if wanted:
+        if scope == "month":
+            months = [m for m in months if f"{m:02d}" in wanted]
+        elif scope == "station":
+            movements = movements.where(F.col("station").isin(*wanted))
+        with written_tables(spark, "billing-run") as written:
+            master = written(scoped_master(movements, months, scope), "master")
+            master_in = report_input(master)
+            legs = written(report_legs(master_in, contracts, keys=("_scope", "id")), "legs")
+
+            def produce(output) -> None:
+                name, frame, order, flags = output
+                if missing[name]:
+                    made = write_scoped(spark, frame.where(F.col("_scope").isin(*missing[name])), out_root, name, order,
+                                        missing[name], _flagged(flags), made_from, prefix)
+                    receipts.update({(name, value): receipt for value, receipt in made.items()})
+
+            # The outputs are independent small jobs over the same tables; running a
+            # few at once keeps the executors busy. Each output commits on its own.
+            with ThreadPoolExecutor(max_workers=parallel_outputs) as pool:
+                list(pool.map(produce, _outputs(master, master_in, legs, contracts, schemes, codes)))
+    found = [(value, name, receipts[name, value]) for value in scope_values for name in names]
+    return [(value, name, r.rows, r.flagged, r.rows > 0) for value, name, r in found]
 
 
 def monthly_billing_run(spark: SparkSession, movements: DataFrame, out_root: str, month: int = 2,
@@ -177,8 +158,8 @@ def backfill(spark: SparkSession, movements: DataFrame, out_root: str,
              months: Iterable[int] = range(1, 13), **kw) -> DataFrame:
     """The monthly run for every month, one job, outputs under ``month=MM`` folders.
 
-    Months whose outputs are already complete are kept, so a rerun after a
-    stop only completes what is missing.
+    With ``made_from``, months whose outputs were all made from the same input
+    are left alone, so a rerun after a stop computes the missing months only.
     """
     months = [check_month(m) for m in months]
     values = [f"{m:02d}" for m in months]
@@ -196,3 +177,30 @@ def by_station(spark: SparkSession, movements: DataFrame, out_root: str, station
                        scope_values=list(stations), **kw)
     schema = manifest_schema(T.StructField("station", T.StringType()))
     return spark.createDataFrame(rows, schema)
+
+
+CHANGES_SCHEMA = T.StructType([
+    T.StructField("output", T.StringType()), T.StructField("rows_before", T.LongType()), T.StructField("rows", T.LongType()),
+    T.StructField("gained", T.LongType()), T.StructField("lost", T.LongType()), T.StructField("flagged", T.LongType()),
+    T.StructField("written", T.BooleanType())])
+
+
+def compare_outputs(spark: SparkSession, before: Mapping[str, DataFrame], manifest: Iterable[Row], out_root: str) -> DataFrame:
+    """Per output of a run, how many rows its folder has gained and lost against ``before``, repeats counted."""
+    changes = []
+    for output, rows, flagged, written in manifest:
+        now = spark.read.parquet(final_path(out_root, output, "")) if written else None
+        old = before.get(output)
+        kinds = now or old
+        if kinds is None:
+            changes.append((output, 0, 0, 0, 0, flagged, False))
+            continue
+        none = spark.createDataFrame([], kinds.schema)
+        now, old = now or none, old or none
+        columns = kinds.columns
+        side = F.lit(1).alias("n")
+        net = (now.select(*columns, side).unionByName(old.select(*columns, (-side).alias("n")))
+               .groupBy(*columns).agg(F.sum("n").alias("n")))
+        gained, lost = net.agg(F.sum(F.greatest("n", F.lit(0))), F.sum(F.greatest(-F.col("n"), F.lit(0)))).first()
+        changes.append((output, old.count(), rows, gained or 0, lost or 0, flagged, written))
+    return spark.createDataFrame(changes, CHANGES_SCHEMA)

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.sink import join
+from tarmac.plans.sink import FileSystem, join
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,3 +32,22 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name`` under the shared folder."""
     return join(shared_dir(spark), "tarmac", f"{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def written_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that writes a DataFrame as Parquet and reads it back, for use inside the ``with`` block.
+
+    Such a table is computed once however often it is read, and a lost
+    executor costs a re-read of files. All of them are removed at the end.
+    """
+    root = fresh_dir(spark, name)
+
+    def write(df: DataFrame, table: str) -> DataFrame:
+        df.write.parquet(join(root, table))
+        return spark.read.schema(df.schema).parquet(join(root, table))
+
+    try:
+        yield write
+    finally:
+        FileSystem(spark, root).delete(root)

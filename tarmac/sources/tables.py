@@ -36,6 +36,18 @@ def read_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movement_log")
 
 
+def snapshot(table: DataFrame, selection: object = None) -> str:
+    """Names the files that ``table``, as read, consists of now, and what is selected from it.
+
+    Path, size and time of change of each file are hashed in Spark, so the
+    list never passes through the driver. Only file metadata is read.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files, total = table.select(file.alias("file")).distinct().agg(
+        F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{files} files, {total}, {selection}"
+
+
 def collect_rule_rows(df: DataFrame) -> list:
     """The rows of a fixed configuration table."""
     return df.collect()

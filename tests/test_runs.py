@@ -95,6 +95,41 @@ def test_restart_replaces_partial_output_and_keeps_finished_ones(spark, data_roo
     assert united.count() == clean["Delays_UNITED"][0] and "turn_rate_in" in united.columns
 
 
+def test_rerun_follows_a_longer_log(spark, data_root, tmp_root):
+    """A run and a single report, made again in the same place after more lines have come."""
+    d = f"{data_root}/sf0.001"
+    early = manifest(jobs.monthly_billing_run(spark, d, out_root=tmp_root, received_before="2025-02-10"))
+    whole = manifest(jobs.monthly_billing_run(spark, d, out_root=tmp_root))
+    assert whole == manifest(jobs.monthly_billing_run(spark, d)) and whole["output"][0] > early["output"][0] > 0
+    for name, (rows, _, written) in whole.items():
+        folder = os.path.join(tmp_root, name)
+        assert os.path.exists(folder) == written and (not written or spark.read.parquet(folder).count() == rows)
+    norm = jobs.movements(spark, d, raw_carrier=True)
+    billing_run.monthly_billing_run(spark, norm.where("upper(carrier) not like '%DL%'"), tmp_root, 2)
+    assert not os.path.exists(os.path.join(tmp_root, "Delays_DELTA"))
+    assert jobs.report_delta(spark, d, out_root=tmp_root).count() == whole["Delays_DELTA"][0]
+
+
+def test_rerun_reports_gained_and_lost_rows(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    changes = {r["output"]: r for r in jobs.monthly_rerun_after_late_lines(spark, d, received_before="2025-02-20").collect()}
+    whole = manifest(jobs.monthly_billing_run(spark, d))
+    assert {o: (r["rows"], r["flagged"], r["written"]) for o, r in changes.items()} == whole
+    assert all(r["rows"] == r["rows_before"] + r["gained"] - r["lost"] for r in changes.values())
+    assert changes["output"]["gained"] > 0
+
+
+def test_backfill_rerun_makes_the_missing_month_only(spark, data_root, tmp_root, monkeypatch):
+    d = f"{data_root}/sf0.001"
+    first = jobs.monthly_backfill(spark, d, out_root=tmp_root).collect()
+    os.rename(f"{tmp_root}/month=02/output", f"{tmp_root}/gone")
+    computed, master = [], billing_run.scoped_master
+    monkeypatch.setattr(billing_run, "scoped_master", lambda rows, months, scope: computed.append(months) or master(rows, months, scope))
+    assert jobs.monthly_backfill(spark, d, out_root=tmp_root).collect() == first
+    assert jobs.monthly_backfill(spark, d, out_root=tmp_root).collect() == first
+    assert computed == [[2]] and os.path.exists(f"{tmp_root}/month=02/output/_SUCCESS")
+
+
 def test_backfill_equals_single_month_runs(spark, data_root, tmp_root):
     d = f"{data_root}/sf0.001"
     back = {(r["month"], r["output"]): (r["rows"], r["flagged"], r["written"])
