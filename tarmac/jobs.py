@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.tariffs import load_schemes
-from tarmac.operators import aggregates, quality, risk
+from tarmac.operators import aggregates, ground_time, history, quality, risk
 from tarmac.operators.departures import billing_departures, departure_delays as _departure_delays
 from tarmac.operators.legs import (
     arrivals_with_departures as _arrivals_with_departures,
@@ -33,7 +33,7 @@ from tarmac.operators.month import (
 )
 from tarmac.operators.normalize import MASTER_COLUMNS, normalize_movements as _normalize
 from tarmac.operators.normalize import parse_times as _parse_times
-from tarmac.plans import billing_run
+from tarmac.plans import adjustments, billing_run
 from tarmac.plans.contracts import (
     MASTER_OUTPUT,
     CarrierContract,
@@ -203,6 +203,33 @@ def early_arrivals_china_airlines(spark: SparkSession, data_dir: str, month: int
     return _report(spark, data_dir, "Advance_CHINA_AIRLINES", month, out_root)
 
 
+# --------------------------------------------------------------------------- ground time and history
+
+def movement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each turnaround leg, with the time span in which it was the latest known."""
+    return history.movement_history(movements(spark, data_dir))
+
+
+def apron_occupancy_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most aircraft on the ground at once per station and day."""
+    return ground_time.occupancy_peaks(movements(spark, data_dir))
+
+
+def overlapping_aircraft_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnarounds during which the same aircraft is logged as already on the ground."""
+    return ground_time.overlapping_stays(movements(spark, data_dir))
+
+
+def lost_turnarounds(spark: SparkSession, data_dir: str, longest_hours: int = 24) -> DataFrame:
+    """Turnarounds that billing loses as an id is missing or wrong, matched by aircraft and time."""
+    return ground_time.lost_turnarounds(movements(spark, data_dir), longest_hours)
+
+
+def handling_claims_to_dispute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnarounds whose airline blames handling for more minutes than the aircraft overstayed."""
+    return ground_time.disputed_claims(turnaround_pairs(spark, data_dir), codes_of(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- runs
 
 def _received(log: DataFrame, before: str | None) -> DataFrame:
@@ -242,6 +269,12 @@ def monthly_rerun_after_late_lines(spark: SparkSession, data_dir: str, month: in
         return billing_run.compare_outputs(spark, before, second, out_root)
 
 
+def billing_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report charges of all months that lines received after the month's end have changed."""
+    contracts, schemes, codes = rules(spark, data_dir)
+    return adjustments.billing_adjustments(movements(spark, data_dir), contracts, schemes, codes)
+
+
 def monthly_backfill(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The monthly run for months 1–12 in one job; returns one manifest."""
     contracts, schemes, codes = rules(spark, data_dir)
