@@ -10,6 +10,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,16 @@ from tarmac.plans.contracts import (
     late_departures_contract,
     load_contracts,
 )
+from tarmac.plans.report_files import write_text_reports
 from tarmac.plans.reports import build_report, report_input, report_master, report_order
 from tarmac.plans.workspace import fresh_dir, written_tables
 from tarmac.sources.export_files import (
     MIN_HEADER_FIELDS,
     check_files,
+    files_lacking,
     parse_movement_lines,
     rejected_files,
+    validate_names,
 )
 from tarmac.sources.tables import (
     collect_rule_rows,
@@ -320,6 +324,28 @@ def load_movement_files(spark: SparkSession, data_dir: str,
     return parse_movement_lines(lines)
 
 
+def load_file_columns(spark: SparkSession, data_dir: str, positions: Sequence[int] = (27, 5, 26, 3),
+                      names: Sequence[str] = ("registration", "field_5", "id", "flight_no"),
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """Any columns of the export files by position, in the order and under the names given.
+
+    A file whose header lacks one of the positions is left out, logged with
+    what it lacks, and written to ``quarantine_dir`` when given.
+    """
+    validate_names(names, positions)
+    if min(positions) < 0:
+        raise IndexError("positions count from 0")
+    wanted = list(zip(names, positions))
+    lines = read_table(spark, data_dir, "log_lines")
+    lacking = files_lacking(lines, wanted)
+    if quarantine_dir:
+        lacking.write.parquet(quarantine_dir)
+        lacking = spark.read.parquet(quarantine_dir)
+    for row in lacking.groupBy("lacking").agg(F.count("*"), F.min("file_name")).collect():
+        _log.warning("%d export file(s) left out, such as %s: no header field at %s", row[1], row[2], row[0])
+    return parse_movement_lines(lines, wanted)
+
+
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(read_table(spark, data_dir, "log_lines"))
 
@@ -341,6 +367,14 @@ def monthly_billing_run_files(spark: SparkSession, data_dir: str, month: int = 2
                                                contracts=contracts, schemes=schemes, codes=codes, made_from=made_from)
 
 
+def airline_report_files(spark: SparkSession, data_dir: str, month: int = 2, out_root: str | None = None) -> DataFrame:
+    """The month's airline reports as text files for spreadsheets; returns their records."""
+    contracts, schemes, codes = rules(spark, data_dir)
+    with written_tables(spark, "report-files") as written:
+        saved = written(master(spark, data_dir, month), "master")
+        return write_text_reports(saved, out_root or fresh_dir(spark, "airline_report_files"), contracts, schemes, codes)
+
+
 # --------------------------------------------------------------------------- quality checks
 
 def unparsable_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.delays import HANDLING_CODES
+from tarmac.functions.delays import HANDLING_CODES, real_delay
 from tarmac.functions.flags import flag_rate
 from tarmac.functions.tariffs import STANDARD_SCHEMES, Tier, daytime_surcharge, tier_rate
 from tarmac.functions.text import code_key
+from tarmac.functions.times import actual_text, parse_timestamp
 from tarmac.operators.departures import delay_metric_columns, with_handling
 from tarmac.operators.legs import latest_legs_by_id, pair_frame
+from tarmac.operators.month import month_departures, monthly_movements
 from tarmac.operators.normalize import MASTER_COLUMNS
 from tarmac.plans.contracts import CarrierContract
 
@@ -69,7 +71,7 @@ REQUIRED_COLUMNS = ("id", "direction", "transport", "flight_type", "registration
 
 
 def report_input(master: DataFrame) -> DataFrame:
-    """Master rows with carrier and direction read trimmed and upper-cased.
+    """Master rows with carrier and direction read trimmed and upper-cased, and times given as text parsed.
 
     Raises ``KeyError`` listing the required columns the input lacks.
     """
@@ -77,11 +79,13 @@ def report_input(master: DataFrame) -> DataFrame:
     if missing:
         raise KeyError(f"input lacks required columns: {missing}")
     out = master.withColumn("carrier", code_key("carrier")).withColumn("direction", code_key("direction"))
+    # One projection for the text, one for the times, so that the text is prepared once.
+    texts = [c for c in ("std", "atd") if dict(master.dtypes)[c] == "string"]
+    out = out.withColumns({c: actual_text(c) for c in texts}).withColumns({c: parse_timestamp(c) for c in texts})
     for c in MASTER_COLUMNS:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None).cast("bigint" if c == "real_delay" else "string"))
     if "real_delay" not in master.columns:
-        from tarmac.functions.delays import real_delay
         out = out.withColumn("real_delay", real_delay("std", "atd"))
     return out
 
@@ -192,13 +196,13 @@ def report_master(movements: DataFrame, contract: CarrierContract, month: int) -
 
     Inner, departure-driven and unpaired reports only ever use the carrier's
     departures of the month and the arrivals linked to them, so the carrier
-    filter is applied before the arrival lookup; arrival-driven reports need
-    the whole master (their departure leg may be of any carrier).
+    filter is applied before the arrival lookup. Arrival-driven reports use the
+    carrier's arrivals, and departures of the month, by any carrier, that have one of them.
     """
-    from tarmac.operators.month import monthly_movements
-
     if contract.pairing == "from_arrival":
-        return monthly_movements(movements, month)
+        mine = movements.where((F.col("direction") == "A") & code_key("carrier").isin(*contract.aliases))
+        departures = month_departures(movements, month).join(mine.select("id").distinct(), "id", "left_semi")
+        return monthly_movements(mine.unionByName(departures), month)
     mine = movements.where(code_key("carrier").isin(*contract.aliases)
                            | (F.col("direction") == F.lit("A")))
     return monthly_movements(mine, month)

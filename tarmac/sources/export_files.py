@@ -129,6 +129,14 @@ def rejected_files(lines: DataFrame) -> DataFrame:
             .select("file_name", "header_fields"))
 
 
+def files_lacking(lines: DataFrame, positions=FIELD_POSITIONS) -> DataFrame:
+    """(file_name, header_fields, lacking): files without a header field at some of ``positions``, and at which."""
+    wanted = F.array(*[F.lit(p) for _, p in positions])
+    headers = lines.select("file_name").distinct().join(header_widths(lines), "file_name", "left")
+    return (headers.select("file_name", F.coalesce("header_fields", F.lit(0)).alias("header_fields"))
+            .withColumn("lacking", F.filter(wanted, lambda p: p >= F.col("header_fields"))).where(F.size("lacking") > 0))
+
+
 def parse_movement_lines(lines: DataFrame, positions=FIELD_POSITIONS) -> DataFrame:
     """Data lines of accepted files as named text columns, by default the 21 standard ones.
 
