@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.tariffs import DAYTIME_SURCHARGE, daytime_surcharge
-from tarmac.functions.text import code_key
-from tarmac.operators.legs import latest_legs_by_id, pair_frame
+from tarmac.operators.legs import latest_per_key, pair_frame, turnaround_legs
 from tarmac.operators.normalize import normalize_movements
 from tarmac.plans.sink import FileSystem, is_complete, set_aside
 from tarmac.sources.export_files import parse_movement_lines, rejected_files
+from tarmac.streaming.parts import merge_parts, read_parts
+from tarmac.streaming.upsert import MOVEMENT_SCHEMA, upsert_rows
 
 LOG_LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -51,7 +52,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/_batch={batch_id:010d}"
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch_once(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows to its own folder, once.
 
     A batch replayed after a restart finds its folder complete and writes
@@ -63,7 +64,7 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
     if is_complete(fs, target):
         return
     set_aside(fs, root, target)
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
 
 
 # --------------------------------------------------------------------------- alerts
@@ -92,56 +93,68 @@ def run_delay_alerts(spark: SparkSession, source_dir: str, schema: T.StructType,
 
 # --------------------------------------------------------------------------- counters
 
-def monthly_counters(rows: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Departures and long delays per station, carrier and month, repeats dropped.
+COUNTER_KEYS = ("station", "carrier", "year", "month")
+_COUNTED = "station string, carrier string, year int, month int"
 
-    Rows identical after normalisation are counted once. Identical rows share
-    ``received_at``, so duplicates are dropped within a watermark on it and
-    the de-duplication state stays bounded.
+
+def counted_departures(rows: DataFrame) -> DataFrame:
+    """Departures with a scheduled time, once for identical rows: what they count for, and a hash of the row.
+
+    Identical rows share ``received_at``, so they also share ``day``.
     """
-    norm = normalize_movements(rows)
-    deduped = (norm.withColumn("_wm", F.col("received_at").cast("timestamp"))
-               .withWatermark("_wm", watermark)
-               .dropDuplicates([*norm.columns, "_wm"])
-               .drop("_wm"))
-    deps = deduped.where((F.col("direction") == "D") & F.col("std").isNotNull())
-    return deps.groupBy("station", "carrier", F.year("std").cast("int").alias("year"),
-                        F.month("std").cast("int").alias("month")).agg(
-        F.count(F.lit(1)).alias("departures"),
-        F.count_if(F.col("real_delay") >= 60).alias("delayed_60"))
+    norm = normalize_movements(rows).where((F.col("direction") == "D") & F.col("std").isNotNull())
+    # Hashes skip nulls, so where they are counts too. Two hashes make 128 bits.
+    parts = [*map(F.col, norm.columns), *[F.col(c).isNull() for c in norm.columns]]
+    return norm.select(
+        F.col("received_at").cast("date").alias("day"), F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2"),
+        "station", "carrier", F.year("std").alias("year"), F.month("std").alias("month"),
+        F.coalesce(F.col("real_delay") >= 60, F.lit(False)).alias("late")).dropDuplicates(["day", "h1", "h2"])
 
 
 def run_monthly_counters(spark: SparkSession, source_dir: str, schema: T.StructType,
                          sink_dir: str, checkpoint_dir: str,
                          files_per_batch: int | None = None) -> DataFrame:
-    """Keep the counters current in a table of per-batch updates; return the latest counts."""
-    counts = monthly_counters(_source(spark, source_dir, schema, files_per_batch))
+    """Keep departures and long delays per station, carrier and month; return the latest counts.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, sink_dir, batch_id)
+    Rows identical after normalisation count once, however late they come: the
+    rows counted so far are stored by day of receipt, and a batch is compared
+    with those of its own days. Each batch adds its counts to a second table.
+    """
+    seen, counts = f"{sink_dir}/seen", f"{sink_dir}/counts"
+    row_schema = f"h1 long, h2 long, {_COUNTED}, late boolean, _batch long, day date"
+    fs = FileSystem(spark, sink_dir)
+    fs.mkdirs(seen)
+    fs.mkdirs(counts)
 
-    q = (counts.writeStream.foreachBatch(write).outputMode("update")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read twice: for its days, which are few, and for its rows.
+        rows = counted_departures(batch)
+        days = [r[0] for r in rows.select("day").distinct().collect()]
+        before = batch.sparkSession.read.schema(row_schema).parquet(seen).where(
+            F.col("day").isin(days) & (F.col("_batch") < batch_id))
+        new = rows.join(before.select("day", "h1", "h2"), ["day", "h1", "h2"], "left_anti")
+        write_batch_once(new, seen, batch_id, "day")
+        added = batch.sparkSession.read.schema(row_schema).parquet(seen).where(F.col("_batch") == batch_id)
+        write_batch_once(added.groupBy(*COUNTER_KEYS).agg(F.count("*").alias("departures"), F.count_if("late").alias("delayed_60")),
+                         counts, batch_id)
+
+    q = (_source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
-    keys = ["station", "carrier", "year", "month"]
-    updates = spark.read.parquet(sink_dir)
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct("departures", "delayed_60"), F.col("_batch")).alias("v"))
-    return latest.select(*keys, "v.departures", "v.delayed_60")
+    return (spark.read.schema(f"{_COUNTED}, departures long, delayed_60 long").parquet(counts).groupBy(*COUNTER_KEYS)
+            .agg(F.sum("departures").alias("departures"), F.sum("delayed_60").alias("delayed_60")))
 
 
 # --------------------------------------------------------------------------- surcharge pairs
 
-PAIR_RESULT_COLUMNS = ("id", "flight_type_in", "flight_type_out", "std", "atd", "real_delay",
-                       "surcharge")
+def carrier_legs(rows: DataFrame, aliases=("DL",)) -> DataFrame:
+    """The carrier's arrivals and departures that have an id."""
+    return upsert_rows(normalize_movements(rows)).where(F.col("carrier").isin(*aliases))
 
 
 def surcharge_pair_state(rows: DataFrame, aliases=("DL",)) -> DataFrame:
-    """Per id, the latest arrival and departure of the carrier seen so far."""
-    norm = normalize_movements(rows).withColumn("carrier", code_key("carrier"))
-    legs = norm.where(F.col("carrier").isin(*aliases) & F.col("direction").isin("A", "D"))
-    d = F.col("direction")
-    return latest_legs_by_id(legs, {"a": d == "A", "d": d == "D"}, norm.columns)
+    """Per id, the latest arrival and departure of the carrier."""
+    return turnaround_legs(carrier_legs(rows, aliases))
 
 
 def surcharge_pairs(state: DataFrame) -> DataFrame:
@@ -158,22 +171,19 @@ def run_surcharge_pairs(spark: SparkSession, source_dir: str, schema: T.StructTy
                         files_per_batch: int | None = None) -> DataFrame:
     """Keep each turnaround's surcharge current as legs arrive; return the current pairs.
 
-    The per-id leg state lives in the streaming aggregation's state store;
-    each batch appends the pairs it changed, and the current result is the
-    latest version per id.
+    The latest legs are kept in a table, into which each batch is merged, so a leg may come
+    any time later and the stream itself holds no state.
     """
-    state = surcharge_pair_state(_source(spark, source_dir, schema, files_per_batch), aliases)
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["id", "direction"], MOVEMENT_SCHEMA.names)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(surcharge_pairs(batch), sink_dir, batch_id)
+        merge_parts(carrier_legs(batch, aliases), sink_dir, ["id"], latest)
 
-    q = (state.writeStream.foreachBatch(write).outputMode("update")
+    q = (_source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
-    versions = spark.read.parquet(sink_dir)
-    cols = [c for c in PAIR_RESULT_COLUMNS if c != "id"]
-    latest = versions.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("v"))
-    return latest.select("id", *[F.col(f"v.{c}").alias(c) for c in cols])
+    return surcharge_pairs(turnaround_legs(read_parts(spark, sink_dir, MOVEMENT_SCHEMA)))
 
 
 # --------------------------------------------------------------------------- file ingest

@@ -2,15 +2,8 @@
 
 The target holds one row per (id, direction): the version received last,
 ties broken as the latest-leg rule breaks them. Because that choice is a
-maximum, merging is associative and idempotent: the table is the
-latest-per-key reduction over a compacted base plus every batch applied
-since. Applying a batch therefore writes only that batch (one numbered
-folder, committed with a ``_SUCCESS`` marker), reading the table reduces
-base and batches with one partially aggregated shuffle, and ``compact``
-folds them into a new base when the batch list grows. Re-applying a batch,
-or applying all batches at once, yields the same table. A folder that a
-stopped run left without its marker is moved to ``_superseded`` when its
-number comes up again.
+maximum, re-applying a batch, or applying all batches at once, yields the same
+table. It is kept in parts by id (see ``parts``), so a small batch rewrites little.
 """
 
 from __future__ import annotations
@@ -19,14 +12,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.operators.legs import latest_per_key
 from tarmac.operators.normalize import MOVEMENT_COLUMNS
-from tarmac.plans.sink import FileSystem, is_complete, join, set_aside
+from tarmac.streaming.parts import merge_parts, read_parts
 
 # Latest received version first, then the latest-leg rule.
 UPSERT_ORDER = ("received_at", "std", "flight_no")
 
+_TYPES = {"std": T.TimestampNTZType(), "atd": T.TimestampNTZType(), "received_at": T.TimestampNTZType(), "real_delay": T.LongType()}
+MOVEMENT_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in MOVEMENT_COLUMNS])
+
 
 def upsert_rows(movements: DataFrame) -> DataFrame:
     """Rows eligible for the target: arrivals and departures with an id."""
@@ -47,57 +44,18 @@ def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return reduce_latest(rows)
 
 
-def _complete(fs: FileSystem, root: str, prefix: str) -> list[int]:
-    out = []
-    for name in fs.children(root):
-        if name.startswith(prefix) and is_complete(fs, join(root, name)):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
-def _layout(spark: SparkSession, root: str) -> tuple[FileSystem, int | None, list[int]]:
-    """(file system, latest complete base, complete batches applied after it)."""
-    fs = FileSystem(spark, root)
-    bases = _complete(fs, root, "base=")
-    base = bases[-1] if bases else None
-    batches = [b for b in _complete(fs, root, "batch=") if base is None or b > base]
-    return fs, base, batches
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current target, or None before the first batch."""
-    _, base, batches = _layout(spark, root)
-    paths = ([join(root, f"base={base:08d}")] if base is not None else []) + \
-        [join(root, f"batch={b:08d}") for b in batches]
-    if not paths:
-        return None
-    return reduce_latest(spark.read.parquet(*paths).select(*MOVEMENT_COLUMNS))
-
-
-def upsert_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Apply one batch: write its eligible rows, reduced per key, as the next batch folder."""
-    fs, base, batches = _layout(spark, root)
-    last = max([*batches, base or 0, *_complete(fs, root, "batch=")] or [0])
-    target = join(root, f"batch={last + 1:08d}")
-    set_aside(fs, root, target)
-    reduce_latest(upsert_rows(batch)).write.mode("errorifexists").parquet(target)
-
-
-def compact(spark: SparkSession, root: str) -> None:
-    """Fold the base and all applied batches into a new base."""
-    fs, base, batches = _layout(spark, root)
-    if not batches:
-        return
-    target = join(root, f"base={batches[-1]:08d}")
-    set_aside(fs, root, target)
-    current_table(spark, root).write.mode("errorifexists").parquet(target)
-
-
-def upsert_batches(spark: SparkSession, root: str, batches: Iterable[DataFrame],
-                   compact_every: int = 8) -> DataFrame:
-    """Apply batches in order, compacting every ``compact_every`` batches; returns the table."""
-    for i, b in enumerate(batches, start=1):
-        upsert_batch(spark, root, b)
-        if compact_every and i % compact_every == 0:
-            compact(spark, root)
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current target, without rows before the first batch."""
+    return read_parts(spark, root, MOVEMENT_SCHEMA)
+
+
+def upsert_batch(root: str, batch: DataFrame) -> list[str]:
+    """Apply one batch of normalised movements; returns the parts that it rewrote."""
+    return merge_parts(upsert_rows(batch), root, ["id"], reduce_latest)
+
+
+def upsert_batches(spark: SparkSession, root: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Apply batches in order; returns the table."""
+    for batch in batches:
+        upsert_batch(root, batch)
     return current_table(spark, root)

@@ -1,6 +1,7 @@
 """The monthly run, its sink, restarts, scopes, streams, upsert and risk scoring."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tarmac.operators import risk
 from tarmac.plans import billing_run
 from tarmac.plans.contracts import STANDARD_CONTRACTS, contract_by_report
 from tarmac.plans.reports import sorted_report
-from tarmac.streaming import streams, upsert
+from tarmac.streaming import parts, streams, upsert
+from tests.rows import leg, log
 
 
 def manifest(df):
@@ -188,17 +190,36 @@ def test_stream_counters_and_pairs_equal_batch(spark, data_root, tmp_root):
     assert sorted(map(tuple, pairs.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 
 
+def test_late_rows_count_once_across_restarts(spark, tmp_root):
+    """Made-up departures; one comes weeks after the rest, twice, and once more after a restart."""
+    new = [leg("R1", "P", "EY", "10/01/2025", "10:00", "10/01/2025 12:00", received=datetime(2025, 1, 10)),
+           leg("R2", "P", "EY", "11/01/2025", "10:00", received=datetime(2025, 2, 20))]
+    late = leg("R3", "P", "EY", "02/01/2025", "10:00", received=datetime(2025, 1, 2))
+    for i, rows in enumerate([new, [late, late, new[0]], [late], []]):
+        log(spark, rows).write.parquet(f"{tmp_root}/in/part-{i}")
+        found = streams.run_monthly_counters(spark, f"{tmp_root}/in/part-*", log(spark, []).schema, f"{tmp_root}/out", f"{tmp_root}/ck")
+        assert [tuple(r) for r in found.collect()] == [("QRN", "EY", 2025, 1, 3 if i else 2, 1)]
+
+
 def test_upsert_is_idempotent_and_split_independent(spark, data_root, tmp_root):
     norm = jobs.movements(spark, f"{data_root}/sf0.001")
     cut = norm.agg(F.percentile_approx("received_at", 0.5)).first()[0]
     early, late = norm.where(F.col("received_at") < cut), norm.where(F.col("received_at") >= cut)
-    split = upsert.upsert_batches(spark, f"{tmp_root}/a", [early, late, late])
+    assert upsert.current_table(spark, f"{tmp_root}/a").count() == 0
+    split = upsert.upsert_batches(spark, f"{tmp_root}/a", [early, late, late, norm.limit(0)])
     whole = upsert.upsert_batches(spark, f"{tmp_root}/b", [norm])
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
     assert whole.groupBy("id", "direction").count().where("count > 1").count() == 0
-    compacted = upsert.upsert_batches(spark, f"{tmp_root}/c", [early, late, late], compact_every=1)
-    assert sorted(map(tuple, compacted.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
-    assert any(n.startswith("base=") for n in os.listdir(f"{tmp_root}/c"))
+
+
+def test_small_batch_rewrites_its_parts_only(spark, data_root, tmp_root):
+    norm = jobs.movements(spark, f"{data_root}/sf0.001")
+    assert len(upsert.upsert_batch(tmp_root, norm)) > 50
+    before = sorted(map(tuple, upsert.current_table(spark, tmp_root).collect()), key=str)
+    one = norm.join(norm.agg(F.min("id").alias("id")), "id")
+    assert len(upsert.upsert_batch(tmp_root, one)) == 1
+    assert sorted(map(tuple, upsert.current_table(spark, tmp_root).collect()), key=str) == before
+    assert parts.outdated_folders(spark, tmp_root) == []
 
 
 def test_risk_beats_base_rate_on_later_months(spark, data_root):
@@ -210,12 +231,15 @@ def test_risk_beats_base_rate_on_later_months(spark, data_root):
     assert 0.0 <= model <= constant * 1.01
 
 
-def test_upsert_goes_on_after_a_stopped_batch_and_a_stopped_compaction(spark, data_root, tmp_root):
+def test_upsert_goes_on_after_a_stopped_batch(spark, data_root, tmp_root, monkeypatch):
     norm = jobs.movements(spark, f"{data_root}/sf0.001")
-    upsert.upsert_batch(spark, tmp_root, norm.where("direction = 'A'"))
-    os.makedirs(f"{tmp_root}/batch=00000002")
-    os.makedirs(f"{tmp_root}/base=00000002")
-    upsert.upsert_batch(spark, tmp_root, norm.where("direction = 'D'"))
-    upsert.compact(spark, tmp_root)
+    upsert.upsert_batch(tmp_root, norm.where("direction = 'A'"))
+    with monkeypatch.context() as broken:
+        broken.setattr(parts.FileSystem, "write_text", lambda *a: 1 / 0)  # stops before the new list is there
+        with pytest.raises(ZeroDivisionError):
+            upsert.upsert_batch(tmp_root, norm.where("direction = 'D'"))
+    assert upsert.current_table(spark, tmp_root).where("direction = 'D'").count() == 0
+    upsert.upsert_batch(tmp_root, norm.where("direction = 'D'"))
+    assert len(parts.outdated_folders(spark, tmp_root)) >= 1
     got = upsert.current_table(spark, tmp_root)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, upsert.merge(None, norm).collect()), key=str)
