@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tarmac.plans.sink import FileSystem, join
 
 #: Parts of a new table. A batch with few keys rewrites few of them, so a larger table wants more.
-PARTS = 64
+PARTS = 16
 
 
 def _current(fs: FileSystem, root: str) -> tuple[int, int, dict[str, str]]:

@@ -214,7 +214,7 @@ def test_upsert_is_idempotent_and_split_independent(spark, data_root, tmp_root):
 
 def test_small_batch_rewrites_its_parts_only(spark, data_root, tmp_root):
     norm = jobs.movements(spark, f"{data_root}/sf0.001")
-    assert len(upsert.upsert_batch(tmp_root, norm)) > 50
+    assert len(upsert.upsert_batch(tmp_root, norm)) == parts.PARTS
     before = sorted(map(tuple, upsert.current_table(spark, tmp_root).collect()), key=str)
     one = norm.join(norm.agg(F.min("id").alias("id")), "id")
     assert len(upsert.upsert_batch(tmp_root, one)) == 1
