@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stored
-from tarmac.llm.words import shingle_hashes, utf8, word_hashes
+from tarmac.llm.words import shingle_hashes, small_batches, utf8, word_hashes
 
 RADIUS = 3
 BLOCK_BITS = 16
@@ -204,7 +204,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, shingle_words:
 
     def found(index: Broadcast) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = index.value.matches(utf8(batch.column("text")))
                 rows = [(doc, index.value.ids[i], s, start)
                         for doc, own in zip(batch.column("doc_id").to_pylist(), found)
@@ -225,7 +225,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: i
     """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
     def clean(docs: DataFrame, index: Broadcast) -> DataFrame:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = index.value.matches(utf8(batch.column("text")))
                 yield batch.filter(pa.array([not own for own in found], pa.bool_()))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.characters import BUCKETS, gram_buckets, letters
 from tarmac.llm.samples import class_sample
+from tarmac.llm.words import small_batches
 
 LONGEST = 3
 #: Training documents per language, at most. Document frequencies are counted over all of them.
@@ -35,7 +36,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """In how many documents each bucket occurs, and the number of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column("text").to_pylist():
                 mine = np.zeros(BUCKETS, bool)
                 for grams in gram_buckets(text or "", letters(), LONGEST):
@@ -115,7 +116,7 @@ def train(docs: DataFrame, key: str = "doc_id", label: str = "lang") -> Language
     rarity = np.log((1 + documents) / (1 + seen)) + 1
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [_counts(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
@@ -150,7 +151,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: tuple[str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [shared.value.predict(text) for text in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array([r[0] for r in rows], pa.string()),

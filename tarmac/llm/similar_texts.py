@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.storage import stored
-from tarmac.llm.words import shingle_hashes, utf8, word_hashes
+from tarmac.llm.words import shingle_hashes, small_batches, utf8, word_hashes
 
 #: Counters of the frequency table, as a power of two. It is summed over all documents and has this
 #: size for any corpus; more counters order the shingles of a larger corpus more finely.
@@ -60,7 +60,7 @@ def _frequency_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.uint32)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in utf8(batch.column("text")):
                 if text:
                     counts[shingle_set(text, shingle_words) & mask] += np.uint32(1)
@@ -110,7 +110,7 @@ def _signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFr
         return keys[:first + need - 1].view(np.int64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(text or b"", shingle_words) for text in utf8(batch.column("text"))]
             sizes = [len(tokens) for tokens in sets]
             digests = [xxh3_128_digest(tokens.tobytes()) if len(tokens) else None for tokens in sets]
@@ -143,7 +143,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent
     shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.array(shared.value[batch.column("slot").to_numpy()]))
             tokens = [shingle_set(text or b"", shingle_words).view(np.int64) for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.list_(pa.int64()))],

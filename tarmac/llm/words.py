@@ -7,6 +7,8 @@ of these values, so texts can be cut as bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -18,6 +20,13 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 / golden ratio, as in Fibonacci ha
 _HALF = np.uint64(32)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time: what a task builds from their texts takes many times their size."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The column's texts as bytes."""
     return column.cast(pa.binary()).to_pylist()
