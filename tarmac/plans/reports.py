@@ -122,6 +122,8 @@ def report_legs(master_in: DataFrame, contracts: Iterable[CarrierContract],
             continue
         for name, cond in leg_specs(c):
             specs[name] = cond
+    if not specs:
+        return master_in.select(*keys).distinct()
     columns = [c for c in MASTER_COLUMNS if c in master_in.columns]
     return latest_legs_by_id(master_in, specs, columns, keys=keys)
 
