@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log1p
+from math import log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from tarmac.llm.words import shingle_hashes, utf8, word_hashes
 #: Rated texts per class that are learned from, at most.
 PER_CLASS = 1500
 #: Training texts are cut into runs of so many lines.
-RUN = 64
+RUN = 32
 #: Share of a kept document's words that are in content lines, at least.
 LEAST_CONTENT = 0.5
 
@@ -40,12 +40,12 @@ def _number(text: bytes, of: bytes) -> int:
 
 
 def line_features(lines: list[bytes]) -> np.ndarray:
-    """(line, feature) for lines that have a word."""
+    """(line, feature) for lines that have a word. Shares are given by their roots, as a few symbols say much already."""
     rows, seen = [], set()
     for line in lines:
         words, n = line.split(), len(line)
-        rows.append((1.0, _number(line, _SYMBOLS) / n, _number(line, _CAPITALS) / n, _number(line, _MARKS) / n,
-                     _number(line, _DIGITS) / n, 1 - len(set(words)) / len(words), log1p(len(words)) / 5,
+        shares = (_number(line, marks) / n for marks in (_SYMBOLS, _CAPITALS, _MARKS, _DIGITS))
+        rows.append((1.0, *map(sqrt, shares), sqrt(1 - len(set(words)) / len(words)), log1p(len(words)) / 5,
                      words[-1][-1:] in b".?!\"'", line in seen))
         seen.add(line)
     return np.array(rows, float).reshape(len(rows), 9)
@@ -74,36 +74,54 @@ class LineModel:
         return labels[::-1]
 
 
-def fit(runs: list[tuple[bool, np.ndarray]], rounds: int = 150, rate: float = 0.2, decay: float = 1e-3) -> LineModel:
-    """Maximise the likelihood of the labels of (content?, features) runs of lines."""
+Run = tuple[np.ndarray, np.ndarray]  # of successive lines, whether each is content, and their features
+
+
+def mixed_runs(good: list[np.ndarray], poor: list[np.ndarray], seed: int = 0) -> list[Run]:
+    """Each run of good lines with some successive poor lines set in at some place, as menus and adverts are in articles."""
+    rnd, mixed = np.random.default_rng(seed), []
+    for i in range(max(len(good), len(poor)) if good and poor else 0):
+        lines, strange = good[i % len(good)], poor[i % len(poor)]
+        start = rnd.integers(len(strange))
+        strange = strange[start:rnd.integers(start, len(strange)) + 1]
+        at = rnd.integers(len(lines) + 1)
+        label = np.ones(len(lines) + len(strange), int)
+        label[at:at + len(strange)] = 0
+        mixed.append((label, np.concatenate([lines[:at], strange, lines[at:]])))
+    return mixed
+
+
+def fit(runs: list[Run], rounds: int = 150, rate: float = 0.5, decay: float = 1e-3) -> LineModel:
+    """Maximise the likelihood of the labels of all ``runs``; good, poor and mixed ones weigh the same together."""
     count, longest = len(runs), max(len(f) for _, f in runs)
     x = np.zeros((longest, count, runs[0][1].shape[1]))
     there = np.zeros((longest, count), bool)
-    label = np.array([good for good, _ in runs], int)
-    for i, (_, features) in enumerate(runs):
-        x[:len(features), i], there[:len(features), i] = features, True
-    balance = np.where(label == 1, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
+    label = np.zeros((longest, count), int)
+    for i, (labels, features) in enumerate(runs):
+        x[:len(features), i], there[:len(features), i], label[:len(features), i] = features, True, labels
+    _, kind, sizes = np.unique([labels.min() + labels.max() for labels, _ in runs], return_inverse=True, return_counts=True)
+    balance = 1 / (len(sizes) * sizes[kind])
     model = np.zeros(x.shape[2] + 4)
     squares = np.full(len(model), 1e-8)
     for _ in range(rounds):
         weights, steps = model[:-4], model[-4:].reshape(2, 2)
-        scores = np.stack([np.zeros(there.shape), x @ weights], axis=2)
+        scores = np.stack([np.zeros(there.shape), x @ weights], axis=1)  # (line, label, run)
         ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
         ahead[0] = scores[0]
         for t in range(1, longest):
-            moved = np.logaddexp.reduce(ahead[t - 1][:, :, None] + steps, axis=1) + scores[t]
-            ahead[t] = np.where(there[t][:, None], moved, ahead[t - 1])
+            moved = np.logaddexp(ahead[t - 1, 0] + steps[0][:, None], ahead[t - 1, 1] + steps[1][:, None]) + scores[t]
+            ahead[t] = np.where(there[t], moved, ahead[t - 1])
         for t in range(longest - 2, -1, -1):
-            moved = np.logaddexp.reduce(steps + (scores[t + 1] + behind[t + 1])[:, None, :], axis=2)
-            behind[t] = np.where(there[t + 1][:, None], moved, 0)
-        total = np.logaddexp.reduce(ahead[-1], axis=1)
-        good = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total)
+            later = scores[t + 1] + behind[t + 1]
+            behind[t] = there[t + 1] * np.logaddexp(later[0] + steps[:, :1], later[1] + steps[:, 1:])
+        total = np.logaddexp(*ahead[-1])
+        good = np.exp(ahead[:, 1] + behind[:, 1] - total)
         gradient = np.zeros_like(model)
-        gradient[:-4] = np.einsum("tnf,tn->f", x, there * (label - good) * balance)
+        gradient[:-4] = np.tensordot(there * (label - good) * balance, x, 2)
         for a in (0, 1):
             for b in (0, 1):
-                pair = np.exp(ahead[:-1, :, a] + steps[a, b] + scores[1:, :, b] + behind[1:, :, b] - total)
-                seen = ((label == a) & (label == b)) - pair
+                pair = np.exp(ahead[:-1, a] + steps[a, b] + scores[1:, b] + behind[1:, b] - total)
+                seen = ((label[:-1] == a) & (label[1:] == b)) - pair
                 gradient[len(weights) + 2 * a + b] = (there[1:] * seen * balance).sum()
         gradient -= decay * model
         squares += gradient ** 2
@@ -116,7 +134,14 @@ def _lines(text: bytes) -> list[bytes]:
 
 
 def train(docs: DataFrame, ratings: DataFrame) -> LineModel:
-    """Learn from documents rated 1 (good) or 0 in the column quality of ``ratings``; a line has its text's rating."""
+    """Learn from documents rated 1 (good) or 0 in the column quality of ``ratings``.
+
+    Lines of good texts count as content and those of poor ones as
+    boilerplate. Poor lines are also set in among good ones, so that the model
+    learns where one kind ends and the other begins. Repeated documents count
+    as often as they come. Raises ``ValueError`` if no rated document has a
+    line with a word.
+    """
     chosen = class_sample(ratings.select("doc_id", "quality").where("quality in (0, 1)"), "quality", "doc_id", PER_CLASS)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +159,11 @@ def train(docs: DataFrame, ratings: DataFrame) -> LineModel:
             for good, x in zip(batch[0].to_pylist(), batch[1])]
     if not runs:
         raise ValueError("no document has a rating to learn from")
-    return fit(sorted(runs, key=lambda r: (r[0], len(r[1]), r[1].tobytes())))
+    runs.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes()))
+    # Sorted by length, so the poor ones are dealt anew.
+    order = np.random.default_rng(1).permutation(len(runs))
+    good, poor = ([runs[i][1] for i in order if runs[i][0] == kind] for kind in (True, False))
+    return fit([(np.full(len(x), int(kind)), x) for kind, x in runs] + mixed_runs(good, poor))
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:

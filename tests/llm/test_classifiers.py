@@ -99,6 +99,23 @@ def test_line_rules(spark, data_root, tables, rows):
     assert len(odd) == len(ODD) and all(r.base_failed and not r.kept for r in odd)
 
 
+def test_boilerplate_among_content_is_marked(tables):
+    """Lines of poor held-out texts, set into good ones by the test; their first line is often clean."""
+    docs, labels = tables
+    held = language_id.held_out("doc_id", 4, 0)
+    model = line_rules.train(docs, labels.where(~held))
+    texts = docs.join(labels.where(held), "doc_id").where("length(text) < 20000").orderBy("doc_id").select("quality", "text").collect()
+    lines = {q: [[x for x in r.text.encode().split(b"\n") if len(x.split()) > 4] for r in texts if r.quality == q] for q in (0, 1)}
+    rnd, found = random.Random(4), {0: [], 1: []}
+    for good in [x for x in lines[1] if len(x) > 3]:
+        poor = rnd.choice([x for x in lines[0] if len(x) > 1])[1:4]
+        at = rnd.randrange(len(good) + 1)
+        got = model.content(line_rules.line_features(good[:at] + poor + good[at:]))
+        found[0] += got[at:at + len(poor)]
+        found[1] += got[:at] + got[at + len(poor):]
+    assert np.mean(found[0]) < 0.25 and np.mean(found[1]) > 0.95
+
+
 def test_viterbi_finds_the_best_labels():
     rnd = np.random.default_rng(3)
     for _ in range(50):
