@@ -27,8 +27,6 @@ from tarmac.llm.storage import stored
 
 #: Labelled texts per class that are learned from, at most.
 PER_CLASS = 3000
-#: Most entries of the lexicon.
-LEXICON_SIZE = 5000
 #: Lengths of the word beginnings that can enter the lexicon.
 STEMS = (4, 5, 6)
 #: A lexicon entry is at least this much likelier in toxic texts, as a logarithm of the ratio.
@@ -73,7 +71,8 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
              .withColumn("odds", odds)
              .where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") >= LEAST_EVIDENCE * error)))
-    return {r.term: r.odds for r in terms.orderBy(F.desc("odds"), "term").limit(LEXICON_SIZE).collect()}
+    # The texts are a sample of a fixed size, and an entry needs several of them.
+    return {r.term: r.odds for r in terms.select("term", "odds").collect()}
 
 
 class Features:
