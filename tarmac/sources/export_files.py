@@ -15,10 +15,11 @@ small and otherwise runs as a shuffle join with skew splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import missing_to_null
+from tarmac.plans.workspace import fresh_dir
 
 # 0-based field positions of the 21 used columns, in output order.
 FIELD_POSITIONS = (
@@ -48,20 +49,25 @@ def validate_names(names, positions) -> None:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into ``(file_name, line_no, line)`` rows.
+    """Read text files into ``(file_name, line_no, line)`` rows; ``file_name`` is the file's whole path.
 
-    Each file is read whole by one task (line numbers need the whole file);
-    export files are per station and month, so each is bounded in size.
+    Large files are read in blocks by many tasks. Each line's place in its
+    block is noted while reading, and the line counts of the blocks before
+    give its number in the file. Another read could cut the files elsewhere,
+    so the lines are first written as Parquet under the shared checkpoint
+    folder, where later steps find them too.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     F.split(F.col("value"), "\n").alias("pieces")))
-    lines = files.select("file_name", F.size("pieces").alias("n"),
-                         F.posexplode("pieces").alias("pos", "line"))
-    # A final newline leaves one empty trailing piece that is not a line.
-    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    read = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    copy = fresh_dir(spark, "lines")
+    read.write.parquet(copy)
+    lines = spark.read.schema(read.schema).parquet(copy)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select("file_name", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def _body(line: Column) -> Column:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tarmac.plans.reports import report_input
-from tarmac.sources.export_files import FIELD_POSITIONS, read_movement_files
+from tarmac.sources.export_files import FIELD_POSITIONS, read_movement_files, read_text_files
 
 WIDTH = 66
 
@@ -54,6 +54,34 @@ def test_other_positions_need_only_a_header_that_holds_them(spark, tmp_root):
         read_movement_files(spark, tmp_root, positions=[("id", 10)])
 
 
+def test_large_files_are_read_in_blocks(spark, tmp_root):
+    """Made-up lines; some are empty, some longer than a block, and two files share a name."""
+    texts = {"a/x.tsv": [f"{i}" * (i % 7) for i in range(3000)] + ["é" * 3000, "", "end\r"], "b/x.tsv": ["one", "", "two"], "b/y.tsv": []}
+    for name, lines in texts.items():
+        folder, file = name.split("/")
+        _write(f"{tmp_root}/{folder}", file, lines)
+    with open(f"{tmp_root}/b/z.tsv", "w") as f:
+        f.write("no line break")
+    expected = {(n, i, x) for n, lines in texts.items() for i, x in enumerate(lines or [""], 1)} | {("b/z.tsv", 1, "no line break")}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        assert spark.read.text(f"{tmp_root}/a").rdd.getNumPartitions() > 10
+        lines = read_text_files(spark, f"{tmp_root}/*")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = lines.collect()
+    assert {("/".join(r.file_name.split("/")[-2:]), r.line_no, r.line) for r in got} == expected and len(got) == len(expected)
+
+
+def test_files_of_one_name_are_judged_apart(spark, tmp_root):
+    for folder, width in (("a", 63), ("b", WIDTH)):
+        _write(f"{tmp_root}/{folder}", "mvt.tsv", ["\t".join(f"h{i}" for i in range(width)), _line({"id": folder}, WIDTH)])
+    with pytest.raises(IndexError):
+        read_movement_files(spark, f"{tmp_root}/*")
+    assert [r.id for r in read_movement_files(spark, f"{tmp_root}/*", strict=False).collect()] == ["b"]
+
+
 def test_report_input_requires_columns(spark):
     df = spark.createDataFrame([("R1", "D")], "id string, direction string")
     with pytest.raises(KeyError):
