@@ -1,47 +1,43 @@
 """Late-departure risk: the chance of a real delay of 60 minutes or more.
 
 Each departure is scored from departures of earlier months only, so the
-score is what could have been known when the month began. The estimate is
-the smoothed late rate of the departure's (carrier, station, scheduled hour)
-cell, shrunk toward the carrier's rate, which is in turn shrunk toward the
-rate of all departures. History is kept as monthly counts per cell, and the
-running totals over earlier months come from windows over those small
-monthly tables; departures are scored with an equi-join on cell and month.
+score is what could have been known when the month began. The late rates of
+its scheduled hour, its carrier and its station each raise or lower the odds
+of all departures. A key's rate counts as much as its history is long, so a
+new carrier starts at the common rate. History is kept as monthly counts;
+running totals and joins only touch those small tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LATE_MINUTES = 60
-CELL_WEIGHT = 20.0
-CARRIER_WEIGHT = 50.0
+#: What a departure's odds depend on.
+FACTORS = ("hour", "carrier", "station")
+#: A key's own rate weighs as much as the common one after this many departures.
+HISTORY_WEIGHT = 100.0
 
 
-def _month_index(c: str = "std"):
-    return (F.year(c) * 12 + F.month(c) - 1).cast("int")
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))
 
 
-def _prior_totals(deps: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Departures ``n`` and late departures ``k`` of each key in months before each scored month.
-
-    Rows exist for every (key, month) that has history or departures, and a
-    running total over earlier months is taken with a range window, so no
-    non-equi join is needed.
-    """
-    grid = (deps.select(*keys, "m").unionByName(counts.select(*keys, "m")).distinct())
-    monthly = counts.groupBy(*keys, "m").agg(F.sum("n").alias("n1"), F.sum("k").alias("k1"))
-    order = Window.orderBy("m") if not keys else Window.partitionBy(*keys).orderBy("m")
-    w = order.rangeBetween(Window.unboundedPreceding, -1)
-    rows = grid.join(monthly, [*keys, "m"], "left")
-    return rows.select(*keys, "m",
-                       F.coalesce(F.sum("n1").over(w), F.lit(0)).alias("n"),
-                       F.coalesce(F.sum("k1").over(w), F.lit(0)).alias("k"))
-
-
-def _num(c: str):
-    return F.coalesce(F.col(c), F.lit(0)).cast("double")
+def _earlier_rates(counts: DataFrame, factor: str) -> DataFrame:
+    """(factor, m, factor_rate, common_rate, history): late rates in the months before ``m``, for every month with departures."""
+    monthly = counts.groupBy(factor, "m").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    common = Window.orderBy("m").rangeBetween(Window.unboundedPreceding, -1)
+    months = (counts.groupBy("m").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+              .select("m", F.coalesce(F.sum("n").over(common), F.lit(0)).alias("history"),
+                      F.coalesce(F.sum("k").over(common), F.lit(0)).alias("late"))
+              .select("m", "history", ((F.col("late") + 1) / (F.col("history") + 2)).alias("common_rate")))
+    own = Window.partitionBy(factor).orderBy("m").rangeBetween(Window.unboundedPreceding, -1)
+    total = lambda c: F.coalesce(F.sum(c).over(own), F.lit(0))
+    return (monthly.select(factor, "m", total("n").alias("n"), total("k").alias("k")).join(months, "m")
+            .select(factor, "m", "common_rate", "history",
+                    ((F.col("k") + HISTORY_WEIGHT * F.col("common_rate")) / (F.col("n") + HISTORY_WEIGHT))
+                    .alias(f"{factor}_rate")))
 
 
 def late_departure_risk(billing: DataFrame, minutes: int = LATE_MINUTES) -> DataFrame:
@@ -49,32 +45,22 @@ def late_departure_risk(billing: DataFrame, minutes: int = LATE_MINUTES) -> Data
 
     ``billing`` is one departure per id (see ``billing_departures``). Outcomes
     are known for departures with an actual time; all dated departures are
-    scored, each only from months before its own. ``late`` is the outcome
-    where known, for evaluating the score.
+    scored, each only from months before its own. Beside ``risk`` stand the
+    rates that it combines and ``history_departures``, the number of earlier
+    departures. A missing carrier or station leaves the odds as they are.
+    ``late`` is the outcome where known, for evaluating the score.
     """
     deps = (billing.where(F.col("std").isNotNull())
-            .withColumn("m", _month_index())
-            .withColumn("hour", F.hour("std").cast("int")))
-    known = deps.where(F.col("atd").isNotNull())
-    counts = known.groupBy("carrier", "station", "hour", "m").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("real_delay") >= minutes).alias("k"))
-
-    def prior(keys: list[str], suffix: str) -> DataFrame:
-        p = _prior_totals(deps, counts, keys)
-        return p.withColumnRenamed("n", f"n_{suffix}").withColumnRenamed("k", f"k_{suffix}")
-
-    scored = (deps.join(prior([], "all"), "m", "left")
-              .join(prior(["carrier"], "car"), ["carrier", "m"], "left")
-              .join(prior(["carrier", "station", "hour"], "cell"),
-                    ["carrier", "station", "hour", "m"], "left"))
-    p_all = (_num("k_all") + 1.0) / (_num("n_all") + 2.0)
-    p_car = (_num("k_car") + CARRIER_WEIGHT * p_all) / (_num("n_car") + CARRIER_WEIGHT)
-    p_cell = (_num("k_cell") + CELL_WEIGHT * p_car) / (_num("n_cell") + CELL_WEIGHT)
-    return scored.select(
-        "id", "carrier", "station", "std", "hour",
-        _num("n_cell").cast("long").alias("history_departures"),
-        _num("k_cell").cast("long").alias("history_late"),
-        p_cell.alias("risk"),
-        F.when(F.col("atd").isNotNull(),
-               F.coalesce(F.col("real_delay") >= minutes, F.lit(False))).alias("late"))
+            .select("id", "carrier", "station", "std", F.hour("std").alias("hour"),
+                    (F.year("std") * 12 + F.month("std") - 1).alias("m"),
+                    F.when(F.col("atd").isNotNull(), F.coalesce(F.col("real_delay") >= minutes, F.lit(False))).alias("late")))
+    counts = deps.groupBy(*FACTORS, "m").agg(F.count("late").alias("n"), F.count_if("late").alias("k"))
+    scored = deps
+    for factor in FACTORS:
+        rates = _earlier_rates(counts, factor)
+        # Every departure has an hour, so that table also brings what all departures share.
+        scored = scored.join(rates if factor == "hour" else rates.drop("common_rate", "history"), [factor, "m"], "left")
+    common = _log_odds(F.col("common_rate"))
+    odds = sum((F.coalesce(_log_odds(F.col(f"{f}_rate")) - common, F.lit(0.0)) for f in FACTORS), common)
+    return scored.select("id", "carrier", "station", "std", "hour", F.col("history").alias("history_departures"),
+                         *(f"{f}_rate" for f in FACTORS), (1 / (1 + F.exp(-odds))).alias("risk"), "late")

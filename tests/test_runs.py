@@ -1,7 +1,9 @@
 """The monthly run, its sink, restarts, scopes, streams, upsert and risk scoring."""
 
+import math
 import os
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,13 +224,34 @@ def test_small_batch_rewrites_its_parts_only(spark, data_root, tmp_root):
     assert parts.outdated_folders(spark, tmp_root) == []
 
 
-def test_risk_beats_base_rate_on_later_months(spark, data_root):
+def test_risk_beats_a_constant_rate(spark, data_root):
+    """Even the rate of the scored departures themselves, which nobody knows beforehand, is worse."""
     scored = risk.late_departure_risk(jobs.billing(spark, f"{data_root}/sf0.1"))
-    held = scored.where(F.col("late").isNotNull() & (F.col("history_departures") > 0))
-    base = held.agg(F.avg(F.col("late").cast("double"))).first()[0]
-    model = held.agg(F.avg((F.col("risk") - F.col("late").cast("double")) ** 2)).first()[0]
-    constant = held.agg(F.avg((F.lit(base) - F.col("late").cast("double")) ** 2)).first()[0]
-    assert 0.0 <= model <= constant * 1.01
+    late = F.col("late").cast("double")
+    held = scored.where("late is not null and history_departures > 1000")
+    model, rate, in_order = held.agg(F.avg((F.col("risk") - late) ** 2), F.avg(late), F.corr("risk", late)).first()
+    assert model < 0.985 * rate * (1 - rate) and in_order > 0.12
+
+
+def test_risk_uses_earlier_months_only(spark):
+    """Made-up departures, some without a carrier or an actual time, against the same odds in plain Python."""
+    rnd = random.Random(6)
+    deps = [(f"R{i}", rnd.choice(["AA", "BB", None]), rnd.choice(["X", "Y"]), datetime(2024, 11, 1) + timedelta(hours=rnd.randrange(3000)),
+             rnd.choice([0, 20, 60, 90, None])) for i in range(400)]
+    log = spark.createDataFrame([(*d[:4], d[3] if d[4] is not None else None, d[4]) for d in deps] + [("R", "AA", "X", None, None, 70)],
+                                "id string, carrier string, station string, std timestamp_ntz, atd timestamp_ntz, real_delay long")
+    got = {r.id: r for r in risk.late_departure_risk(log).collect()}
+    assert got.keys() == {d[0] for d in deps}
+    odds = lambda p: math.log(p / (1 - p))
+    for id, carrier, station, std, _ in deps:
+        past = [d for d in deps if d[3] < datetime(std.year, std.month, 1) and d[4] is not None]
+        common = (sum(d[4] >= 60 for d in past) + 1) / (len(past) + 2)
+        total = odds(common)
+        for value, of in ((std.hour, lambda d: d[3].hour), (carrier, lambda d: d[1]), (station, lambda d: d[2])):
+            if value is not None:
+                same = [d for d in past if of(d) == value]
+                total += odds((sum(d[4] >= 60 for d in same) + 100 * common) / (len(same) + 100)) - odds(common)
+        assert got[id].risk == pytest.approx(1 / (1 + math.exp(-total))) and got[id].history_departures == len(past)
 
 
 def test_upsert_goes_on_after_a_stopped_batch(spark, data_root, tmp_root, monkeypatch):
