@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.running_totals import add_running_total
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import stored, with_stored_order
 from tarmac.llm.words import utf8
 
 #: (progress, weight) points joined by straight lines; the first at 0, the last at 1.
@@ -132,6 +132,18 @@ def cycling_schedules(names: list[str | None], weights: Sequence[float] = (5, 2,
 
 
 def mix_listing(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, source_size, target, taken, position) for a 5:2:1 curriculum over the sources."""
-    return allocate(docs, cycling_schedules).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "position")
+    """(doc_id, size, source_size, target, taken, position, place) for a 5:2:1 curriculum over the sources.
+
+    The copies that the mix takes are laid out in training order, as by
+    :func:`arrange`. ``place`` has where each copy of the document stands in it,
+    from 0 without gaps, and ``taken`` counts the words of these copies. A null
+    or blank text has no words and no place; copies at one position go by doc_id.
+    """
+    allocated = stored(allocate(docs, cycling_schedules), "allocated")
+    rows = with_stored_order(allocated, allocated.columns, "row")
+    copies = rows.select("row", "doc_id", "key", F.explode("position").alias("at")).orderBy("at", "doc_id", "key", "row")
+    places = (with_stored_order(stored(copies.select("row"), "training-order"), ["row"], "_place")
+              .groupBy("row").agg(F.sort_array(F.collect_list("_place")).alias("_places")))
+    place = F.coalesce("_places", F.array().cast("array<long>"))
+    return rows.join(places, "row", "left").select(
+        "doc_id", "size", "source_size", "target", (F.size(place) * F.col("size")).alias("taken"), "position", place.alias("place"))

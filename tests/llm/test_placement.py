@@ -67,6 +67,13 @@ def test_mix(rows):
     assert curriculum.mix_listing(rows([], SCHEMA)).collect() == []
 
 
+def test_mix_lays_out_every_copy(rows):
+    got = curriculum.mix_listing(rows(documents(), SCHEMA)).collect()
+    copies = sorted((place, at) for r in got for place, at in zip(r.place, r.position, strict=True))
+    assert [place for place, _ in copies] == list(range(len(copies))) and len(copies) > 300
+    assert [at for _, at in copies] == sorted(at for _, at in copies)
+
+
 def test_positions_follow_the_schedule(rows):
     docs = rows([(i, "w", "a") for i in range(1000)] + [(1000 + i, "w", "b") for i in range(1000)],
                 "doc_id long, text string, source string")
