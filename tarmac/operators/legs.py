@@ -43,6 +43,13 @@ def ranking_struct(columns: Sequence[str], order_keys: Sequence[str] = ORDER_KEY
     return F.struct(*fields)
 
 
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes, ``h1`` and ``h2``, that stand for a whole row where distinct rows are told apart."""
+    # Hashes skip nulls, so where they are counts too.
+    parts = [*map(F.col, columns), *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2")]
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str],
                    columns: Sequence[str] | None = None,
                    order_keys: Sequence[str] = ORDER_KEYS) -> DataFrame:
