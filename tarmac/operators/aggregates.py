@@ -16,6 +16,7 @@ from tarmac.functions.delays import HANDLING_CODES, is_handling_code, number
 from tarmac.functions.tariffs import STANDARD_SCHEMES, Tier, daytime_surcharge, tier_rate
 from tarmac.functions.text import strip_unicode
 from tarmac.operators.departures import with_delay_metrics
+from tarmac.operators.legs import row_hashes
 
 
 def _ym_keys(c: str = "std"):
@@ -164,7 +165,9 @@ def approx_distinct_aircraft(billing: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def station_monthly_overview(movements: DataFrame, stations: DataFrame) -> DataFrame:
     """Arrivals, departures and distinct aircraft per station and month, with station details."""
-    legs = movements.where(F.col("direction").isin("A", "D") & F.col("std").isNotNull()).distinct()
+    # Hashes of the rows take a fraction of the memory that whole rows do.
+    legs = (movements.where(F.col("direction").isin("A", "D") & F.col("std").isNotNull())
+            .select("station", "std", "direction", "registration", *row_hashes(movements.columns)).distinct())
     counts = legs.groupBy("station", *_ym_keys()).agg(
         F.count_if(F.col("direction") == "A").alias("arrivals"),
         F.count_if(F.col("direction") == "D").alias("departures"),
