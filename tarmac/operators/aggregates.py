@@ -229,16 +229,18 @@ def surcharge_totals_monthly(movements: DataFrame, contracts, schemes, codes,
                              reports=SUMMARY_REPORTS, months=range(1, 13)) -> DataFrame:
     """Rows per (month, report, measure, rate label) for the surcharge and turn-rate reports.
 
-    All months are computed in one pass: the master tables of every month are
-    built together (tagged by month) and every report reduces its legs per
-    (month, id).
+    All months are computed together, tagged by month. The movements are parsed
+    once and the legs that the reports need are reduced once per (month, id);
+    both are kept as files, as later steps read them several times.
     """
     from tarmac.operators.month import scoped_master
     from tarmac.plans.reports import build_report, layout_of, report_input, report_legs
+    from tarmac.plans.workspace import saved
 
     chosen = [c for c in contracts if c.report in reports]
-    master_in = report_input(scoped_master(movements, list(months), "month"))
-    legs = report_legs(master_in, chosen, keys=("_scope", "id"))
+    legs_only = saved(movements.where(F.col("direction").isin("A", "D")), "totals-movements")
+    master_in = report_input(scoped_master(legs_only, list(months), "month"))
+    legs = saved(report_legs(master_in, chosen, keys=("_scope", "id")), "totals-legs")
     parts = None
     for c in chosen:
         rows = build_report(c, master_in, legs, schemes=schemes, codes=codes, extra=("_scope",))

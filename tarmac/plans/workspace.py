@@ -34,6 +34,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return join(shared_dir(spark), "tarmac", f"{name}-{uuid.uuid4().hex}")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder and read back, for lazy results that read it more than once.
+
+    The files stay, as the result is read from them.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def written_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A function that writes a DataFrame as Parquet and reads it back, for use inside the ``with`` block.
