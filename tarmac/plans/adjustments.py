@@ -14,7 +14,7 @@ from tarmac.operators.legs import latest_legs_by_id
 from tarmac.operators.normalize import MASTER_COLUMNS
 from tarmac.plans.contracts import STANDARD_CONTRACTS, CarrierContract
 from tarmac.plans.reports import build_report, layout_of, leg_specs, report_input
-from tarmac.plans.workspace import shared_dir
+from tarmac.plans.workspace import saved
 
 #: The two looks at a month: as billed at its end, and as known now.
 VIEWS = ("billed", "current")
@@ -53,12 +53,13 @@ def billing_adjustments(movements: DataFrame, contracts: Sequence[CarrierContrac
     go through the same report rules. An id without a report row has label ''.
     """
     codes = tuple(codes)
-    rows = report_input(_month_rows(movements))
+    # Parsed once: the month's rows read the movements three times, and the reports read those rows again.
+    legs_only = saved(movements.where(F.col("id").isNotNull() & F.col("direction").isin("A", "D")), "adjustments-movements")
+    rows = saved(report_input(_month_rows(legs_only)), "adjustments-rows")
     paired = [c for c in contracts if c.pairing != "none"]
     specs = {name: cond for c in paired for name, cond in leg_specs(c)}
     both = {f"{view}_{name}": cond & F.col(view) for name, cond in specs.items() for view in VIEWS}
-    shared_dir(rows.sparkSession)
-    legs = latest_legs_by_id(rows, both, MASTER_COLUMNS, keys=_KEYS).checkpoint()
+    legs = saved(latest_legs_by_id(rows, both, MASTER_COLUMNS, keys=_KEYS), "adjustments-legs")
 
     labels = []
     for contract in contracts:
