@@ -127,9 +127,9 @@ def run_monthly_counters(spark: SparkSession, source_dir: str, schema: T.StructT
     fs.mkdirs(counts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read twice: for its days, which are few, and for its rows.
+        # The micro-batch is read twice: for its days, which are few and need no parsing, and for its rows.
         rows = counted_departures(batch)
-        days = [r[0] for r in rows.select("day").distinct().collect()]
+        days = [r[0] for r in batch.select(F.col("received_at").cast("timestamp_ntz").cast("date")).distinct().collect()]
         before = batch.sparkSession.read.schema(row_schema).parquet(seen).where(
             F.col("day").isin(days) & (F.col("_batch") < batch_id))
         new = rows.join(before.select("day", "h1", "h2"), ["day", "h1", "h2"], "left_anti")
