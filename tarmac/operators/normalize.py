@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.delays import real_delay
 from tarmac.functions.text import (
+    FLIGHT_TYPE_MAP,
+    TRANSPORT_MAP,
     code_key,
+    direction_of_key,
+    map_values,
     missing_to_null,
-    normalize_direction,
-    normalize_flight_type,
-    normalize_transport,
+    strip_unicode,
 )
-from tarmac.functions.times import actual_text, parse_timestamp, scheduled_text
+from tarmac.functions.times import parse_timestamp, scheduled_text
 
 # Columns of a normalised movement, in order (the master table drops the last two).
 MOVEMENT_COLUMNS = (
@@ -31,16 +33,30 @@ _TEXT_AS_IS = (
 )
 
 
-def _with_times(df: DataFrame, keep: list) -> DataFrame:
+def _in_small_methods(c: Column) -> Column:
+    """``c`` unchanged, in a form that makes Spark compile its projection as many small methods.
+
+    Whole-stage compilation puts all steps of a wide projection into one method. Beyond 8000
+    bytes of bytecode the JVM only interprets it, which takes several times as long. Spark
+    leaves projections with a higher-order function out of that.
+    """
+    return F.transform(F.array(c), lambda x: x)[0]
+
+
+def _with_times(df: DataFrame, keep: list, codes: tuple = (), final: dict | None = None) -> DataFrame:
     """Parse times in their own projection, after the text is prepared once.
 
-    Keeping the steps apart stops the optimizer from copying the prepared
-    text (and the parsed times) into every expression that uses them.
+    Of the kept columns, ``codes`` are trimmed and upper-cased, and ``final`` has expressions
+    over them, by the column that each replaces. Keeping the steps apart stops the optimizer
+    from copying the prepared text (and the parsed times) into every expression that uses them.
     """
-    prepared = df.select(*keep, scheduled_text("sched_date", "sched_time").alias("_std_text"),
-                         actual_text("atd").alias("_atd_text"))
+    final = final or {}
+    present = df.select(*keep, scheduled_text("sched_date", "sched_time").alias("_std_text"),
+                        missing_to_null("atd").alias("_atd_text"))
+    prepared = present.select(*[code_key(c).alias(c) if c in codes else strip_unicode(c).alias(c) if c == "_atd_text"
+                                else F.col(c) for c in present.columns])
     return prepared.select(
-        *[F.col(n) for n in prepared.columns if not n.startswith("_")],
+        *[final.get(n, F.col(n)).alias(n) for n in prepared.columns if not n.startswith("_")],
         parse_timestamp("_std_text").alias("std"), parse_timestamp("_atd_text").alias("atd"))
 
 
@@ -63,16 +79,16 @@ def normalize_movements(log: DataFrame, raw_carrier: bool = False) -> DataFrame:
     """
     present = set(log.columns)
     cols = {name: missing_to_null(name) for name in _TEXT_AS_IS}
-    carrier = missing_to_null("carrier")
-    cols["carrier"] = carrier if raw_carrier else code_key(carrier)
-    cols["direction"] = normalize_direction(missing_to_null("direction"))
-    cols["transport"] = normalize_transport(missing_to_null("transport"))
-    cols["flight_type"] = normalize_flight_type(missing_to_null("flight_type"))
+    cols |= {name: missing_to_null(name) for name in ("carrier", "direction", "transport", "flight_type")}
+    codes = ("direction", "transport", "flight_type") + (() if raw_carrier else ("carrier",))
+    final = {"direction": direction_of_key("direction"), "transport": map_values(F.col("transport"), TRANSPORT_MAP),
+             "flight_type": map_values(F.col("flight_type"), FLIGHT_TYPE_MAP)}
+    cols["direction"] = _in_small_methods(cols["direction"])
     keep = [c.alias(n) for n, c in cols.items()]
     if "station" in present:
         keep.append(F.col("station"))
     if "received_at" in present:
         keep.append(F.col("received_at").cast("timestamp_ntz").alias("received_at"))
-    timed = _with_times(log, keep)
+    timed = _with_times(log, keep, codes, final)
     out = timed.withColumn("real_delay", real_delay("std", "atd"))
     return out.select(*[c for c in MOVEMENT_COLUMNS if c in out.columns])

@@ -1,6 +1,6 @@
 """The monthly billing run: master table, nine airline reports and a manifest.
 
-One run reads the normalised movements once, writes the master table for the
+One run parses the movements once, writes the master table for the
 month (per scope, when run for every station or every month at once) and all
 legs that the reports need, and makes each output from these tables. Outputs are
 committed one by one, so those written before a failure stay.
@@ -127,7 +127,9 @@ def run_billing(spark: SparkSession, movements: DataFrame, out_root: str, months
         elif scope == "station":
             movements = movements.where(F.col("station").isin(*wanted))
         with written_tables(spark, "billing-run") as written:
-            master = written(scoped_master(movements, months, scope), "master")
+            # The master table reads its movements three times, so they are parsed once beforehand.
+            legs_only = written(movements.where(F.col("direction").isin("A", "D")), "movements")
+            master = written(scoped_master(legs_only, months, scope), "master")
             master_in = report_input(master)
             legs = written(report_legs(master_in, contracts, keys=("_scope", "id")), "legs")
 

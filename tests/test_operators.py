@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tarmac import jobs
+from tarmac.functions.tariffs import STANDARD_SCHEMES
+from tarmac.operators import aggregates, quality
 from tarmac.operators.legs import arrivals_with_departures, latest_leg_per_id, turnaround_pairs
 from tarmac.operators.month import linked_arrivals, month_departures, monthly_movements
 from tarmac.operators.normalize import normalize_movements
-from tarmac.plans.contracts import contract_by_report
+from tarmac.plans import adjustments
+from tarmac.plans.contracts import STANDARD_CONTRACTS, contract_by_report
 from tarmac.plans.reports import sorted_report
 from tests.rows import leg, log
 
@@ -129,3 +132,28 @@ def test_delay_attribution_adds_up(spark, data_root):
         parts = r["handling_minutes"] + r["other_declared_minutes"] + r["undeclared_minutes"]
         assert abs(parts - r["real_minutes"]) < 1e-6 and min(r["handling_minutes"], r["undeclared_minutes"]) > -1e-6
     assert rows
+
+
+def test_compiled_steps_stay_small_and_parse_once(spark):
+    movements = normalize_movements(log(spark, [leg("R1", "A", "DL", "01/02/2025", "10:00"), leg("R1", "D", "DL", "01/02/2025", "12:00")]))
+    codes = movements._jdf.queryExecution().debug().codegenToSeq()
+    # The JVM only interprets methods of more than 8000 bytes.
+    assert all(codes.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(codes.size()))
+    for df in (adjustments.billing_adjustments(movements),
+               aggregates.surcharge_totals_monthly(movements, STANDARD_CONTRACTS, STANDARD_SCHEMES, (31,))):
+        # What the result still has to do reads stored rows, not the log's own text.
+        assert "sched_date" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_distinct_rows_are_told_apart_by_hashes(spark):
+    rows = [leg("R1", "D", "DL", "01/02/2025", "12:00"), leg("R1", "D", "DL", "01/02/2025", "12:00"),
+            leg("R1", "D", None, "01/02/2025", "12:00"), leg("R2", "D", "DL", "01/02/2025", "12:00")]
+    movements = normalize_movements(log(spark, rows))
+    found = quality.multi_leg_ids(movements)
+    assert [(r.id, r.legs) for r in found.collect()] == [("R1", 2)]
+    stations = spark.createDataFrame([("QRN", "Quorn", "XX")], "station string, city string, country string")
+    overview = aggregates.station_monthly_overview(movements, stations)
+    assert [r.departures for r in overview.collect()] == [3]
+    for df in (found, overview):
+        keys = [x for x in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [" in x]
+        assert keys and not any("mtow" in x.split("], [")[0] for x in keys)
