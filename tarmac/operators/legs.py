@@ -6,12 +6,10 @@ greatest scheduled time (an undated row wins), ties going to the greatest
 each remaining column (NULL greatest).
 
 Both steps are written as one aggregation rather than a window plus a join:
-``max`` over a struct whose leading fields are the ordering keys. Spark plans
-it as a partial aggregate before the shuffle and a final one after, so a hot
-key (all NULL ids form one group) is collapsed on the map side and never
-lands whole on one task. Pairing conditions each direction inside the same
-``groupBy('id')``, which pairs the two legs without a join and with a single
-shuffle of the input.
+``max`` over a struct whose leading fields are the ordering keys. Pairing
+conditions each direction inside the same ``groupBy('id')``, which pairs the
+two legs without a join and with a single shuffle of the input. Rows are
+sorted for it only after that shuffle (see :func:`best_by_id`).
 """
 
 from __future__ import annotations
@@ -50,12 +48,23 @@ def row_hashes(columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2")]
 
 
+def best_by_id(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """``df.groupBy(*keys).agg(*aggs)`` for maxima of whole rows, where ``keys`` include ``id``.
+
+    Spark sorts rows by key to find such maxima. Few ids repeat, so doing that before the
+    shuffle as well saves nothing, and takes memory for all rows of an input split. Only rows
+    without an id, which form one large group, are reduced on both sides of the shuffle.
+    """
+    known = df.where(F.col("id").isNotNull()).repartition(*keys)
+    return known.groupBy(*keys).agg(*aggs).union(df.where(F.col("id").isNull()).groupBy(*keys).agg(*aggs))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str],
                    columns: Sequence[str] | None = None,
                    order_keys: Sequence[str] = ORDER_KEYS) -> DataFrame:
-    """One row per ``keys`` group, chosen by the latest-leg rule (or ``order_keys``)."""
+    """One row per ``keys`` group (``id`` and others), chosen by the latest-leg rule (or ``order_keys``)."""
     columns = list(columns or df.columns)
-    best = df.groupBy(*keys).agg(F.max(ranking_struct(columns, order_keys)).alias("_best"))
+    best = best_by_id(df, keys, [F.max(ranking_struct(columns, order_keys)).alias("_best")])
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
@@ -82,7 +91,7 @@ def latest_legs_by_id(df: DataFrame, specs: Mapping[str, Column],
     columns = list(columns or df.columns)
     rank = ranking_struct(columns)
     aggs = [F.max(F.when(cond, rank)).alias(name) for name, cond in specs.items()]
-    return df.groupBy(*keys).agg(*aggs)
+    return best_by_id(df, keys, aggs)
 
 
 def paired(arrival: Column, departure: Column, how: str) -> Column:

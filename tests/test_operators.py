@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac import jobs
@@ -112,6 +113,13 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
     assert "partial_percentile_approx" in _executed(jobs.approx_delay_quantiles(spark, d))
 
 
+@pytest.mark.parametrize("job", ["early_arrival_histogram"])
+def test_pairing_sorts_rows_after_the_shuffle_only(spark, data_root, job):
+    plan = getattr(jobs, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    _, shuffled, before = plan.partition("REPARTITION_BY_COL")
+    assert shuffled and "Sort" not in before.split("FileScan")[0]
+
+
 def test_reports_accept_a_master_without_optional_columns(spark):
     from tarmac.plans.reports import REQUIRED_COLUMNS
     rows = [leg("R1", "A", "UA", "03/02/2025", "08:00", atd="03/02/2025 06:00:00"),
