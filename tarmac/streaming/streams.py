@@ -183,7 +183,7 @@ def run_surcharge_pairs(spark: SparkSession, source_dir: str, schema: T.StructTy
     q = (_source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
-    return surcharge_pairs(turnaround_legs(read_parts(spark, sink_dir, MOVEMENT_SCHEMA)))
+    return surcharge_pairs(read_parts(spark, sink_dir, MOVEMENT_SCHEMA, turnaround_legs))
 
 
 # --------------------------------------------------------------------------- file ingest

@@ -3,7 +3,7 @@
 The target holds one row per (id, direction): the version received last,
 ties broken as the latest-leg rule breaks them. Because that choice is a
 maximum, re-applying a batch, or applying all batches at once, yields the same
-table. It is kept in parts by id (see ``parts``), so a small batch rewrites little.
+table. It is kept in parts by id (see ``parts``), to which a batch adds without rewriting them.
 """
 
 from __future__ import annotations
@@ -46,11 +46,11 @@ def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The current target, without rows before the first batch."""
-    return read_parts(spark, root, MOVEMENT_SCHEMA)
+    return read_parts(spark, root, MOVEMENT_SCHEMA, reduce_latest)
 
 
 def upsert_batch(root: str, batch: DataFrame) -> list[str]:
-    """Apply one batch of normalised movements; returns the parts that it rewrote."""
+    """Apply one batch of normalised movements; returns the parts that it has rows for."""
     return merge_parts(upsert_rows(batch), root, ["id"], reduce_latest)
 
 

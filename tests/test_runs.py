@@ -4,8 +4,10 @@ import math
 import os
 import random
 from datetime import datetime, timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import jobs
@@ -224,6 +226,21 @@ def test_small_batch_rewrites_its_parts_only(spark, data_root, tmp_root):
     assert parts.outdated_folders(spark, tmp_root) == []
 
 
+def test_batches_do_not_rewrite_the_table(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(parts, "PIECES", 3)
+    def greatest(rows):
+        return rows.groupBy("id").agg(F.max("v").alias("v"))
+    batches = [spark.range(40 * i, 40 * i + 50).select("id", F.lit(i).alias("v")) for i in range(10)]
+    for i, batch in enumerate(batches):
+        parts.merge_parts(batch, tmp_root, ["id"], greatest, parts=2)
+        if i == 1:
+            assert spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_root}/data").count() == 100
+    # Every row is written once, and once more for each size that it reaches.
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_root}/data").count() <= 500 * 3
+    whole = greatest(reduce(DataFrame.unionByName, batches))
+    assert sorted(parts.read_parts(spark, tmp_root, batches[0].schema, greatest).collect()) == sorted(whole.collect())
+
+
 def test_risk_beats_a_constant_rate(spark, data_root):
     """Even the rate of the scored departures themselves, which nobody knows beforehand, is worse."""
     scored = risk.late_departure_risk(jobs.billing(spark, f"{data_root}/sf0.1"))
