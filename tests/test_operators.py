@@ -120,6 +120,11 @@ def test_pairing_sorts_rows_after_the_shuffle_only(spark, data_root, job):
     assert shuffled and "Sort" not in before.split("FileScan")[0]
 
 
+def test_identical_rows_are_counted_after_the_shuffle_only(spark, data_root):
+    plan = jobs.duplicate_log_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+
+
 def test_reports_accept_a_master_without_optional_columns(spark):
     from tarmac.plans.reports import REQUIRED_COLUMNS
     rows = [leg("R1", "A", "UA", "03/02/2025", "08:00", atd="03/02/2025 06:00:00"),
