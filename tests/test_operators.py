@@ -113,7 +113,8 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
     assert "partial_percentile_approx" in _executed(jobs.approx_delay_quantiles(spark, d))
 
 
-@pytest.mark.parametrize("job", ["early_arrival_histogram"])
+@pytest.mark.parametrize("job", [
+    "early_arrival_histogram", "tiered_surcharge_all"])
 def test_pairing_sorts_rows_after_the_shuffle_only(spark, data_root, job):
     plan = getattr(jobs, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     _, shuffled, before = plan.partition("REPARTITION_BY_COL")
