@@ -115,7 +115,7 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
 
 @pytest.mark.parametrize("job", [
     "early_arrival_histogram", "tiered_surcharge_all", "arrival_after_departure", "arrivals_with_departures",
-    "carrier_switch_turnarounds", "cross_month_turnarounds", "departures_with_arrivals"])
+    "carrier_switch_turnarounds", "cross_month_turnarounds", "departures_with_arrivals", "handling_claims_to_dispute"])
 def test_pairing_sorts_rows_after_the_shuffle_only(spark, data_root, job):
     plan = getattr(jobs, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     _, shuffled, before = plan.partition("REPARTITION_BY_COL")
